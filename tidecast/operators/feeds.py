@@ -9,6 +9,8 @@ upsert and streaming agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,21 +26,16 @@ def normalize_metric(col: Column | str) -> Column:
     return F.lower(F.trim(c))
 
 
-def known_metric_names(metric_defs: DataFrame) -> DataFrame:
-    """The catalogue's metric names: a fixed dimension of a few rows."""
-    return metric_defs.select(F.col("metric").alias("_known_metric")).distinct()
-
-
-def clean_readings(readings: DataFrame, metric_defs: DataFrame) -> DataFrame:
-    """Readings of catalogued metrics, metric normalised and NaN as null.
+def clean_readings(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Readings of catalogued ``metrics``, metric normalised and NaN as null.
 
-    The catalogue is a small fixed dimension, so it is broadcast into a
-    semi-join and the feed table is never shuffled for the filter.
+    The catalogue is a fixed list of a few names, so the filter is an
+    ``isin`` evaluated in the scan stage; the feed table is never joined or
+    shuffled for it.
     """
     normalized = readings.withColumn("metric", normalize_metric("metric")) \
                          .withColumn("value", nan_to_null("value"))
-    known = F.broadcast(known_metric_names(metric_defs))
-    return normalized.join(known, normalized["metric"] == known["_known_metric"], "left_semi")
+    return normalized.where(F.col("metric").isin(*metrics))
 
 
 def latest_readings(readings: DataFrame, keep: tuple[str, ...] = ("value",)) -> DataFrame:
@@ -62,7 +59,7 @@ def latest_readings(readings: DataFrame, keep: tuple[str, ...] = ("value",)) ->
     return out.select(*cols)
 
 
-def daily_metric_means(readings: DataFrame, metric_defs: DataFrame) -> DataFrame:
+def daily_metric_means(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Mean of each asset's metric per UTC day, over de-duplicated readings.
 
     Output: asset_id, metric, date, value_mean, n_readings. Readings are
@@ -70,7 +67,7 @@ def daily_metric_means(readings: DataFrame, metric_defs: DataFrame) -> DataFrame
     the daily mean then run without another shuffle, and a hot asset spreads
     over as many tasks as it has days.
     """
-    clean = clean_readings(readings, metric_defs).withColumn("date", utc_day("ts"))
+    clean = clean_readings(readings, metrics).withColumn("date", utc_day("ts"))
     clustered = clean.repartition("asset_id", "metric", "date")
     winners = clustered.groupBy("asset_id", "metric", "date", "ts").agg(
         F.max(F.struct(F.col("loaded_at"), F.col("value").isNotNull().alias("has_value"),
@@ -80,7 +77,7 @@ def daily_metric_means(readings: DataFrame, metric_defs: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("n_readings"))
 
 
-def validate_feed(readings: DataFrame, metric_defs: DataFrame) -> DataFrame:
+def validate_feed(readings: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Every delivered row with one reason: the quarantine of the price ingest.
 
     Reasons, first match wins: unknown_metric, duplicate (an exact repeat of
@@ -89,12 +86,10 @@ def validate_feed(readings: DataFrame, metric_defs: DataFrame) -> DataFrame:
     that is 'ok' or 'missing_value'. Windows run per reading key, which is
     small even for a hot asset.
     """
-    known = F.broadcast(known_metric_names(metric_defs))
     rows = (readings
             .withColumn("_metric", normalize_metric("metric"))
             .withColumn("_value", nan_to_null("value")))
-    rows = rows.join(known, rows["_metric"] == known["_known_metric"], "left") \
-               .withColumn("_known", F.col("_known_metric").isNotNull()).drop("_known_metric")
+    rows = rows.withColumn("_known", F.col("_metric").isin(*metrics))
     # Both windows cluster on the reading key, so they share one shuffle.
     # rank() gives every delivery tied with the winner rank 1; those ties are
     # exact repeats of one another, and the copy numbered 1 among them is the
@@ -115,7 +110,7 @@ def validate_feed(readings: DataFrame, metric_defs: DataFrame) -> DataFrame:
                        reason.alias("reason"), lag.alias("lag_days"))
 
 
-def upsert_readings(current: DataFrame | None, batch: DataFrame, metric_defs: DataFrame) -> DataFrame:
+def upsert_readings(current: DataFrame | None, batch: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Merge one batch of feed rows into the table of current readings.
 
     The winner of a key is the row with the latest loaded_at, then the larger
@@ -125,7 +120,7 @@ def upsert_readings(current: DataFrame | None, batch: DataFrame, metric_defs: Da
     once by key; both aggregation steps then run in place.
     """
     cols = ["asset_id", "metric", "ts", "value", "loaded_at", "feed_file"]
-    incoming = clean_readings(batch, metric_defs).select(*cols)
+    incoming = clean_readings(batch, metrics).select(*cols)
     rows = incoming if current is None else current.select(*cols).unionByName(incoming)
     order = F.struct(F.col("loaded_at"), F.col("value").isNotNull().alias("has_value"),
                      F.col("value"))

@@ -33,18 +33,24 @@ def align_metrics(daily: DataFrame, metrics: Sequence[str], keys: Sequence[str]
 
     Every day from a metric's first to its last day is covered for that
     series; the rows are the union of those ranges over the series' metrics.
-    A single pivot replaces a chain of full outer joins: calendar rows with
-    no value are unioned in, and one grouped aggregation lays them out.
+    Daily rows are clustered by series once. Within that partitioning a
+    window finds each metric's range, the range's first row expands into
+    the whole calendar (empty cells), and a single pivot lays the cells out,
+    in place of a chain of full outer joins. A series holds at most one row
+    per metric and day, so its partition is bounded by its calendar.
     """
     keys = list(keys)
-    ranges = daily.groupBy(*keys, "metric").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    calendar = ranges.select(
-        *keys, F.col("metric"),
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date"),
-        F.lit(None).cast("double").alias(value))
-    cells = daily.select(*keys, "metric", "date", value).unionByName(calendar)
-    wide = (cells.repartition(*keys)
-            .groupBy(*keys, "date").pivot("metric", list(metrics)).agg(F.max(value)))
+    per_metric = Window.partitionBy(*keys, "metric")
+    ranged = (daily.select(*keys, "metric", "date", value)
+              .repartition(*keys)
+              .withColumn("_lo", F.min("date").over(per_metric))
+              .withColumn("_hi", F.max("date").over(per_metric)))
+    days = F.when(F.col("date") == F.col("_lo"),
+                  F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).otherwise(F.array("date"))
+    cells = ranged.select(*keys, "metric", F.col("date").alias("_own"), value,
+                          F.explode(days).alias("date"))
+    cells = cells.withColumn(value, F.when(F.col("date") == F.col("_own"), F.col(value)))
+    wide = cells.groupBy(*keys, "date").pivot("metric", list(metrics)).agg(F.max(value))
     return wide.select(*keys, "date", *[F.col(f"`{m}`").alias(column_name(m)) for m in metrics])
 
 

@@ -30,7 +30,7 @@ FEED_SPAN = ("2019-01-01", "2021-12-31")
 
 def build_raw_daily(ctx: Context) -> DataFrame:
     t = ctx.tables
-    daily = daily_metric_means(t.feed_readings, t.metric_defs)
+    daily = daily_metric_means(t.feed_readings, ctx.metrics())
     return align_metrics(daily, ctx.metrics(), ["asset_id"])
 
 
@@ -77,7 +77,7 @@ def feed_validation(spark: SparkSession, location: str) -> DataFrame:
     partition-pruned reads of the same table.
     """
     ctx = context(spark, location)
-    classified = validate_feed(ctx.tables.feed_readings, ctx.tables.metric_defs)
+    classified = validate_feed(ctx.tables.feed_readings, ctx.metrics())
     stored = ctx.write("feed_validation", classified, partition_by=["reason"])
     return stored.select("asset_id", "metric", "ts", "value", "feed_file", "loaded_at",
                          "reason", "lag_days")
