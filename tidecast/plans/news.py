@@ -223,11 +223,11 @@ m AS (SELECT min(polarity) AS lo0, max(polarity) AS hi0 FROM s),
 e AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM m),
 b AS (SELECT CAST(g.b AS INTEGER) AS bin, lo + (g.b - 1) * ((hi - lo) / 10) AS lower,
-             lo + g.b * ((hi - lo) / 10) AS upper
+             lo + g.b * ((hi - lo) / 10) AS upper, hi
       FROM e, (SELECT unnest(range(1, 11)) AS b) g)
 SELECT b.bin, b.lower, b.upper,
        (SELECT count(*) FROM s WHERE s.polarity >= b.lower
-          AND (s.polarity < b.upper OR (b.bin = 10 AND s.polarity <= b.upper))) AS n
+          AND (s.polarity < b.upper OR (b.bin = 10 AND s.polarity <= b.hi))) AS n
 FROM b
 """
 
