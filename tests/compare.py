@@ -40,9 +40,13 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _plain(v):
+def _plain(v, nested: bool = False):
     if isinstance(v, (list, tuple, np.ndarray)):
-        return str([_plain(x) for x in v])
+        return str([_plain(x, True) for x in v])
+    if nested and isinstance(v, (float, np.floating)):
+        return None if math.isnan(v) else float(f"{float(v):.10g}")
+    if nested and isinstance(v, (np.integer,)):
+        return int(v)
     if isinstance(v, dict):
         return str(sorted((k, _plain(x)) for k, x in v.items()))
     if hasattr(v, "isoformat") and not isinstance(v, str):

@@ -182,3 +182,41 @@ def validation_split(df: DataFrame, keys: Sequence[str], fraction: float = 0.1,
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     cut = F.floor(n * F.lit(1.0 - fraction))
     return df.withColumn(out, F.when(F.col(sample) > cut, "validation").otherwise("fit"))
+
+
+def average_ranks(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Replace each column by its rank within ``keys`` (from 1), ties taking the mean rank.
+
+    Rank = 1 + (values below) + (ties - 1) / 2, from a ranking window and a
+    tie count, both partitioned by ``keys``.
+    """
+    out = df
+    for c in cols:
+        below = F.rank().over(Window.partitionBy(*keys).orderBy(c))
+        ties = F.count(F.lit(1)).over(Window.partitionBy(*keys, c))
+        out = out.withColumn(c, below.cast("double") + (ties.cast("double") - 1.0) / 2.0)
+    return out
+
+
+def pairwise_correlation(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Pearson r and n for every ordered pair (a before b) of ``cols``, per ``keys``.
+
+    One grouped aggregation computes all pairs (buffers are fixed-size and
+    combined map side); the result is unpivoted to one row per pair. r is
+    null below two rows or for a constant column.
+    """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+        denom = F.stddev_pop(x) * F.stddev_pop(y)
+        aggs.append(F.count_if(both).alias(f"_n{i}"))
+        # ANSI-safe: a constant column (zero spread) or fewer than two rows give null
+        aggs.append(F.when(F.count_if(both) >= 2, F.try_divide(F.covar_pop(x, y), denom))
+                    .alias(f"_r{i}"))
+    wide = df.groupBy(*keys).agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"),
+                              F.col(f"_n{i}").cast("long").alias("n"), F.col(f"_r{i}").alias("r"))
+                     for i, (a, b) in enumerate(pairs)])
+    return wide.select(*keys, F.inline(rows))
