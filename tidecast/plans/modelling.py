@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tidecast.catalogue import FEATURE_COLUMNS, METRIC_COLUMNS, PRICE
 from tidecast.operators import news as N
 from tidecast.operators import timeseries as TS
-from tidecast.operators.scaling import fit_minmax, apply_minmax
+from tidecast.operators.scaling import apply_minmax, fit_minmax
 from tidecast.plans.context import Context, context
+from tidecast.plans.news import ARTICLES_SQL as _ARTICLES_SQL
+from tidecast.plans.news import DAILY_SENTIMENT_SQL as _DAILY_SQL
 from tidecast.plans.news import article_table, provider_sentiment
+from tidecast.plans.price import PROCESSED_DAILY_SQL as _PROCESSED_SQL
 from tidecast.plans.price import processed_daily_table
 
 LOOK_BACK = 5
@@ -159,8 +162,6 @@ def metric_spearman(spark: SparkSession, location: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-from tidecast.plans.news import ARTICLES_SQL as _ARTICLES_SQL, DAILY_SENTIMENT_SQL as _DAILY_SQL
-from tidecast.plans.price import PROCESSED_DAILY_SQL as _PROCESSED_SQL
 
 _COLS = ", ".join(METRIC_COLUMNS)
 

@@ -174,6 +174,12 @@ def shuffled_split(spark: SparkSession, location: str, test: float = 0.1, seed:
     return C.shuffled_split(train, test=test, seed=seed).select("news_url", "role")
 
 
+def article_fetch_status(spark: SparkSession, location: str) -> DataFrame:
+    """Each article link's download attempts resolved to a final outcome."""
+    from tidecast.operators.html import fetch_status
+    return fetch_status(context(spark, location).tables.article_html)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ARTICLES_SQL = """
@@ -347,3 +353,11 @@ SELECT news_url, part, polarity, CAST(len(ids) AS INTEGER) AS n_known,
             ELSE list_resize(ids, 200, 0) END AS tokens
 FROM c
 """
+
+ARTICLE_FETCH_STATUS_SQL = """
+WITH k AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY url) AS attempts,
+                  bool_or(status = 200 AND html IS NOT NULL) OVER (PARTITION BY url) AS has_html
+           FROM article_html)
+SELECT url, attempts, status AS final_status, fetched_at, has_html FROM k WHERE rn = 1
+"""
