@@ -187,36 +187,39 @@ def validation_split(df: DataFrame, keys: Sequence[str], fraction: float = 0.1,
 def average_ranks(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Replace each column by its rank within ``keys`` (from 1), ties taking the mean rank.
 
-    Rank = 1 + (values below) + (ties - 1) / 2, from a ranking window and a
-    tie count, both partitioned by ``keys``.
+    The mean rank of a tie group is (rank() + count of values at or below) / 2:
+    rank() is 1 + the values below, and the default RANGE frame of an
+    ordered window counts the values at or below. Both use one window spec
+    per column, partitioned by ``keys`` only, so no column adds a shuffle.
     """
     out = df
     for c in cols:
-        below = F.rank().over(Window.partitionBy(*keys).orderBy(c))
-        ties = F.count(F.lit(1)).over(Window.partitionBy(*keys, c))
-        out = out.withColumn(c, below.cast("double") + (ties.cast("double") - 1.0) / 2.0)
+        w = Window.partitionBy(*keys).orderBy(c)
+        out = out.withColumn(c, (F.rank().over(w) + F.count(F.lit(1)).over(w)).cast("double") / 2.0)
     return out
 
 
 def pairwise_correlation(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Pearson r and n for every ordered pair (a before b) of ``cols``, per ``keys``.
 
-    One grouped aggregation computes all pairs (buffers are fixed-size and
-    combined map side); the result is unpivoted to one row per pair. r is
+    Each row is unpivoted into one (pair, x, y) row per pair, then one narrow
+    grouped aggregation (count, population covariance and spreads, combined
+    map side) gives every pair's r. A wide aggregation of hundreds of
+    buffers would fall out of generated code; this stays inside it. r is
     null below two rows or for a constant column.
     """
+    keys = list(keys)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-        denom = F.stddev_pop(x) * F.stddev_pop(y)
-        aggs.append(F.count_if(both).alias(f"_n{i}"))
-        # ANSI-safe: a constant column (zero spread) or fewer than two rows give null
-        aggs.append(F.when(F.count_if(both) >= 2, F.try_divide(F.covar_pop(x, y), denom))
-                    .alias(f"_r{i}"))
-    wide = df.groupBy(*keys).agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"),
-                              F.col(f"_n{i}").cast("long").alias("n"), F.col(f"_r{i}").alias("r"))
-                     for i, (a, b) in enumerate(pairs)])
-    return wide.select(*keys, F.inline(rows))
+    cells = F.array(*[F.struct(F.lit(i).alias("_pair"), F.col(a).cast("double").alias("_x"),
+                               F.col(b).cast("double").alias("_y"))
+                      for i, (a, b) in enumerate(pairs)])
+    long = df.select(*keys, F.inline(cells)).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    stats = long.groupBy(*keys, "_pair").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("_x", "_y").alias("_c"),
+        F.stddev_pop("_x").alias("_sx"), F.stddev_pop("_y").alias("_sy"))
+    # ANSI-safe: a constant column (zero spread) or fewer than two rows give null
+    r = F.when(F.col("n") >= 2, F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy")))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    return stats.select(*keys, F.element_at(names_a, F.col("_pair") + 1).alias("metric_a"),
+                        F.element_at(names_b, F.col("_pair") + 1).alias("metric_b"), "n", r.alias("r"))
