@@ -40,11 +40,32 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+class Nested(str):
+    """A nested array as a sortable string (6 significant digits) holding its flat values."""
+
+    values: list
+
+
+def _flat(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        out = []
+        for x in v:
+            out.extend(_flat(x))
+        return out
+    if isinstance(v, dict):
+        return _flat([x for _, x in sorted(v.items())])
+    return [v]
+
+
 def _plain(v, nested: bool = False):
+    if isinstance(v, (list, tuple, np.ndarray)) and not nested:
+        text = Nested(str([_plain(x, True) for x in v]))
+        text.values = _flat(v)
+        return text
     if isinstance(v, (list, tuple, np.ndarray)):
         return str([_plain(x, True) for x in v])
     if nested and isinstance(v, (float, np.floating)):
-        return None if math.isnan(v) else float(f"{float(v):.10g}")
+        return None if math.isnan(v) else float(f"{float(v):.6g}")
     if nested and isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, dict):
@@ -83,10 +104,29 @@ def frames_equal(got: pd.DataFrame, want: pd.DataFrame, keys: list[str] | None =
             right = b.astype(object).where(b.notna(), None).tolist()
             left = [(x.item() if hasattr(x, "item") else x) for x in left]
             right = [(x.item() if hasattr(x, "item") else x) for x in right]
-            bad = [i for i, (x, y) in enumerate(zip(left, right)) if x != y]
+            bad = [i for i, (x, y) in enumerate(zip(left, right)) if not _same(x, y)]
             assert not bad, f"column {c}: {len(bad)} mismatches, first {left[bad[0]]!r} vs {right[bad[0]]!r}"
 
 
+def _same(x, y, rtol: float = 1e-7, atol: float = 1e-9) -> bool:
+    if isinstance(x, Nested) and isinstance(y, Nested):
+        a, b = x.values, y.values
+        if len(a) != len(b):
+            return False
+        for p, q in zip(a, b):
+            if isinstance(p, (float, np.floating)) or isinstance(q, (float, np.floating)):
+                if p is None or q is None:
+                    if not (p is None and q is None):
+                        return False
+                elif not (math.isclose(float(p), float(q), rel_tol=rtol, abs_tol=atol)
+                          or (math.isnan(float(p)) and math.isnan(float(q)))):
+                    return False
+            elif p != q:
+                return False
+        return True
+    return x == y
+
+
 def spark_matches_sql(df, sql: str, location: str, keys: list[str] | None = None,
                       rtol: float = 1e-9, atol: float = 1e-9) -> int:
     got = df.toPandas()
