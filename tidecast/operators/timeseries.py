@@ -152,14 +152,16 @@ def tail_split(df: DataFrame, keys: Sequence[str], look_back: int = 5, predictio
 
 
 def lookback_windows(df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str,
-                     look_back: int = 5, horizon: int = 2, order: str = "date") -> DataFrame:
+                     look_back: int = 5, horizon: int = 2, order: str = "date",
+                     carry: Sequence[str] = ()) -> DataFrame:
     """Sample i holds rows i..i+L-1 as features and row i+L-1+horizon's target.
 
     Rows are numbered from 1 per ``keys`` partition (include the split column
     in ``keys`` to window each part on its own). Only full windows with a
     target are kept, so a partition of n rows gives max(n - L - horizon + 1, 0)
     samples. Output: keys, sample, start_date, target_date, features
-    (array of per-row arrays), target.
+    (array of per-row arrays), target, and each ``carry`` column taken from
+    the target row.
     """
     keys = list(keys)
     w = series_window(keys, order)
@@ -172,6 +174,7 @@ def lookback_windows(df: DataFrame, keys: Sequence[str], features: Sequence[str]
         F.lead(order, ahead).over(w).alias("target_date"),
         F.collect_list(rows).over(w.rowsBetween(0, look_back - 1)).alias("features"),
         F.lead(target, ahead).over(w).alias("target"),
+        *[F.lead(c, ahead).over(w).alias(c) for c in carry],
     )
     return framed.where(F.col("target_date").isNotNull() & (F.size("features") == look_back))
 
