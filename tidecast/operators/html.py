@@ -15,3 +15,60 @@ def fetch_status(attempts: DataFrame) -> DataFrame:
         F.bool_or(ok).alias("has_html"))
     return per_url.select("url", "attempts", F.col("_last.status").alias("final_status"),
                           F.col("_last.fetched_at").alias("fetched_at"), "has_html")
+
+
+# Elements that never hold article text: scripts, styles, navigation,
+# asides, footers, headers, comments and advert blocks.
+_BOILERPLATE = [
+    r"(?is)<!--.*?-->",
+    r"(?is)<script\b[^>]*>.*?</script\s*>",
+    r"(?is)<style\b[^>]*>.*?</style\s*>",
+    r"(?is)<nav\b[^>]*>.*?</nav\s*>",
+    r"(?is)<aside\b[^>]*>.*?</aside\s*>",
+    r"(?is)<footer\b[^>]*>.*?</footer\s*>",
+    r"(?is)<header\b[^>]*>.*?</header\s*>",
+    r"""(?is)<div\b[^>]*class\s*=\s*["'][^"']*\bad\b[^"']*["'][^>]*>.*?</div\s*>""",
+]
+# Named entities the pages use, and their characters.
+_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
+             ("&apos;", "'"), ("&copy;", "©"), ("&amp;", "&")]
+
+
+def unescape(col):
+    out = col
+    for entity, char in _ENTITIES:
+        out = F.replace(out, F.lit(entity), F.lit(char))
+    return out
+
+
+def strip_tags(col):
+    return F.trim(F.regexp_replace(F.regexp_replace(col, r"(?s)<[^>]*>", " "), r"\s+", " "))
+
+
+def extract_articles(pages: DataFrame, html: str = "html") -> DataFrame:
+    """Add ``article_title`` and ``article_text`` extracted from raw HTML.
+
+    Boilerplate elements are removed first; the title is the first heading,
+    else the page title before its ' | site' suffix; the body is the text of
+    every remaining paragraph, in order (unclosed paragraphs end at the next
+    block tag). Rows whose body comes out empty get a null text.
+    """
+    clean = F.col(html)
+    for pattern in _BOILERPLATE:
+        clean = F.regexp_replace(clean, pattern, " ")
+    body = F.regexp_extract(clean, r"(?is)<body\b[^>]*>(.*)", 1)
+    heading = strip_tags(F.regexp_extract(body, r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1))
+    page_title = F.trim(F.regexp_extract(F.col(html), r"(?is)<title\b[^>]*>(.*?)(?:\s+\|[^|<]*)?</title\s*>", 1))
+    title = unescape(F.when(heading != "", heading).otherwise(page_title))
+    paragraphs = F.regexp_extract_all(
+        body, F.lit(r"(?is)<p\b[^>]*>(.*?)(?=<p\b|</p\s*>|</article\s*>|</div\s*>|</body\s*>|$)"), 1)
+    text = unescape(F.array_join(F.filter(F.transform(paragraphs, strip_tags), lambda p: p != ""), "\n"))
+    return pages.withColumn("article_title", F.when(title != "", title)) \
+                .withColumn("article_text", F.when(text != "", text))
+
+
+def latest_pages(attempts: DataFrame) -> DataFrame:
+    """The most recent successful download per link (status 200 with a body)."""
+    ok = attempts.where((F.col("status") == 200) & F.col("html").isNotNull())
+    best = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "html")).alias("_p"))
+    return best.select("url", F.col("_p.html").alias("html"))

@@ -180,6 +180,44 @@ def article_fetch_status(spark: SparkSession, location: str) -> DataFrame:
     return fetch_status(context(spark, location).tables.article_html)
 
 
+def enriched_articles(ctx: Context) -> tuple[DataFrame, DataFrame]:
+    """(articles with extracted title, text and summary; links whose page failed to parse)."""
+    from tidecast.operators.html import extract_articles, latest_pages
+    from tidecast.operators.summaries import summarize
+    pages = extract_articles(latest_pages(ctx.tables.article_html))
+    parsed = pages.where(F.col("article_text").isNotNull())
+    rejects = pages.where(F.col("article_text").isNull()).select("url")
+    summaries = summarize(parsed, "url", "article_title", "article_text")
+    full = parsed.join(summaries, "url", "left").select(
+        F.col("url").alias("news_url"), "article_title", "article_text",
+        F.col("summary").alias("article_summary"), "n_sentences")
+    return full, rejects
+
+
+def article_enrich(spark: SparkSession, location: str) -> DataFrame:
+    """The article table with each downloaded page's title, body text and extractive summary.
+
+    Articles whose page was never downloaded, or whose page yields no body,
+    are left out; the links that failed to parse are written as rejects.
+    """
+    ctx = context(spark, location)
+    full, rejects = enriched_articles(ctx)
+    ctx.write("enrich_rejects", rejects)
+    enriched = article_table(ctx).join(full.drop("n_sentences"), "news_url")
+    return ctx.write("articles_enriched", enriched.select(*N.ARTICLE_COLUMNS, "article_title",
+                                                          "article_text", "article_summary"))
+
+
+def summarize_articles(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
+    """The five most telling sentences of each downloaded article, in source order."""
+    from tidecast.operators.html import extract_articles, latest_pages
+    from tidecast.operators.summaries import summarize
+    ctx = context(spark, location)
+    pages = extract_articles(latest_pages(ctx.tables.article_html)).where(F.col("article_text").isNotNull())
+    out = summarize(pages, "url", "article_title", "article_text", k)
+    return out.select(F.col("url").alias("news_url"), "n_sentences", "summary")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ARTICLES_SQL = """
