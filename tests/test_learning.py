@@ -93,3 +93,19 @@ def test_text_classifier_learns_planted_words_and_reloads(spark):
     model.write().overwrite().save(path)
     again = LS.score(PipelineModel.load(path), df.where("role = 'test'")).toPandas()
     assert np.allclose(again.probability.to_numpy(), scored.probability.to_numpy())
+
+
+def test_sweep_covers_the_grid_and_resumes(spark, tiny):
+    from tidecast.plans.learning import experiment_sweep
+    first = experiment_sweep(spark, tiny, n_trials=1, run_id="grid-test")
+    rows = first.toPandas()
+    assets = rows.asset_id.nunique()
+    per_asset = rows.groupby("asset_id").size()
+    # 2 models x 2 arms x 3 look-backs x (6 regression repeats + 1 classification run)
+    assert (per_asset == 84).all() and assets >= 1
+    assert rows.value.dropna().ge(0).all()
+    again = experiment_sweep(spark, tiny, n_trials=1, run_id="grid-test").toPandas()
+    key = ["asset_id", "task", "model_type", "time_steps", "sentiment", "repeat"]
+    a = rows.sort_values(key).reset_index(drop=True)
+    b = again.sort_values(key).reset_index(drop=True)
+    assert a[key + ["study"]].equals(b[key + ["study"]])

@@ -123,6 +123,7 @@ FIT_SCHEMA = T.StructType([
 def _fit_group(family: str, task: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         params = json.loads(pdf["params"].iloc[0])
+        model_family = str(params.get("family", family)).lower()
         asset, trial = int(pdf["asset_id"].iloc[0]), int(pdf["trial"].iloc[0])
         pdf = pdf.sort_values(["role", "sample"])
 
@@ -138,7 +139,7 @@ def _fit_group(family: str, task: str):
             return pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
         val_rows, Xv, yv = arrays("validation")
         test_rows, Xt, _ = arrays("test")
-        result = networks.fit(family, task, X, y, Xv, yv, params, seed=int(params.get("seed", trial)))
+        result = networks.fit(model_family, task, X, y, Xv, yv, params, seed=int(params.get("seed", trial)))
         frames = []
         for rows, Xr in ((val_rows, Xv), (test_rows, Xt)):
             if len(rows):
@@ -152,7 +153,7 @@ def _fit_group(family: str, task: str):
         frames.append(pd.DataFrame([{
             "asset_id": asset, "trial": trial, "role": "model", "sample": None, "target_date": None,
             "actual": None, "y": None, "pred": None, "best_epoch": result.best_epoch,
-            "model": json.dumps({"family": family, "task": task, "params": params, "weights": weights,
+            "model": json.dumps({"family": model_family, "task": task, "params": params, "weights": weights,
                                  "look_back": int(X.shape[1]), "n_features": int(X.shape[2]),
                                  "history": result.history})}]))
         return pd.concat(frames, ignore_index=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.learning import price as LP
@@ -116,3 +116,92 @@ def price_classification_train(spark: SparkSession, location: str, family: str =
                                predictions: int = 15) -> DataFrame:
     """One direction classifier per asset with given parameters; hold-out probabilities and classes."""
     return _train(spark, location, "classification", family, params, with_sentiment, predictions)
+
+
+# ---------------------------------------------------------------- the study grid
+
+SWEEP_MODELS = ("CNN", "LSTM")
+SWEEP_LOOK_BACKS = (5, 10, 20)
+SWEEP_ARMS = (True, False)
+SWEEP_TASKS = {"regression": {"predictions": 10, "repeats": 6},
+               "classification": {"predictions": 15, "repeats": 1}}
+
+
+def _sweep_unit(ctx: Context, task: str, look_back: int, n_trials: int, repeats: int,
+                predictions: int, seed: int, run_id: str) -> DataFrame:
+    """Every (model, arm, repeat, trial) of one task and look-back as one grouped fit."""
+    rows = _rows(ctx, task)
+    windows, stats = LP.supervised_windows(rows, task, look_back, predictions, with_sentiment=True)
+    space = LP.REGRESSION_SPACE if task == "regression" else LP.CLASSIFICATION_SPACE
+    trials, cells = [], []
+    for model in SWEEP_MODELS:
+        for arm in SWEEP_ARMS:
+            for repeat in range(repeats):
+                study = f"{task}-{model.lower()}-L{look_back}-{'with' if arm else 'without'}-sent-r{repeat}-{run_id}"
+                draws = LP.draw_params(space, n_trials, seed + 1000 * repeat, {"look_back": look_back})
+                for number, p in enumerate(draws):
+                    p.update(family=model.lower(), seed=seed + repeat)
+                    trials.append((len(trials), p))
+                    cells.append((len(cells), model, arm, repeat, study, number))
+    # the arm without sentiment drops the trailing level feature from every row
+    no_level = F.transform("features", lambda r: F.slice(r, 1, F.size(r) - 1))
+    parts = []
+    for arm in SWEEP_ARMS:
+        chosen = [(i, p) for (i, p), c in zip(trials, cells) if c[2] == arm]
+        arm_windows = windows if arm else windows.withColumn("features", no_level)
+        parts.append(LP.fit_trials(arm_windows, "lstm", task, chosen))
+    fits = ctx.write(f"sweep_fits/run={run_id}/task={task}/look_back={look_back}", parts[0].unionByName(parts[1]))
+    if task == "regression":
+        outcomes = LP.regression_outcomes(fits, stats)
+        scores = LP.regression_scores(outcomes)
+        pick, value, lowest = "val_mape", "test_mape", True
+    else:
+        outcomes = LP.classification_outcomes(fits)
+        scores = LP.classification_scores(outcomes)
+        pick, value, lowest = "val_accuracy", "accuracy", False
+    spark = ctx.spark
+    trial_map = spark.createDataFrame(cells, "trial int, model_type string, sentiment boolean, repeat int, "
+                                             "study string, number int")
+    # the trial map has one row per drawn trial: bounded by the grid and the trial count
+    scored = scores.join(F.broadcast(trial_map), "trial")
+    order = F.col(pick).asc_nulls_last() if lowest else F.col(pick).desc_nulls_last()
+    w = Window.partitionBy("asset_id", "study").orderBy(order, F.col("number"))
+    best = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1) \
+                 .select("asset_id", "study", F.when(F.col(pick).isNotNull(), F.col(value)).cast("double").alias("value"))
+    studies = sorted({(c[1], c[2], c[3], c[4]) for c in cells})
+    grid = F.array(*[F.struct(F.lit(m).alias("model_type"), F.lit(a).alias("sentiment"),
+                              F.lit(r).alias("repeat"), F.lit(st).alias("study")) for m, a, r, st in studies])
+    every = rows.select("asset_id").distinct().select("asset_id", F.inline(grid))
+    out = every.join(best, ["asset_id", "study"], "left")
+    return out.select("asset_id", F.lit(task).alias("task"), "model_type", F.lit(look_back).alias("time_steps"),
+                      "sentiment", "repeat", F.lit(predictions).alias("predicted_days"), "study", "value")
+
+
+def experiment_sweep(spark: SparkSession, location: str, n_trials: int = 100, seed: int = 1,
+                     run_id: str = "sweep") -> DataFrame:
+    """The study grid (model x sentiment arm x look-back, for each task) for every asset.
+
+    Regression runs six repeats with P = 10, classification one with P = 15.
+    Windows are built once per task and look-back; all models, arms, repeats
+    and trials of that unit are one grouped fit. Each finished unit is stored
+    under ``run_id`` and skipped when the sweep is run again, so a stopped
+    sweep resumes where it stopped. Results are written one table per
+    horizon.
+    """
+    from tidecast.sources.store import read_stored
+    ctx = context(spark, location)
+    units = []
+    for task, conf in SWEEP_TASKS.items():
+        for look_back in SWEEP_LOOK_BACKS:
+            path = ctx.path(f"sweep/run={run_id}/task={task}/look_back={look_back}")
+            done = read_stored(spark, path)
+            if done is None:
+                unit = _sweep_unit(ctx, task, look_back, n_trials, conf["repeats"], conf["predictions"],
+                                   seed, run_id)
+                done = ctx.write(f"sweep/run={run_id}/task={task}/look_back={look_back}", unit)
+            units.append(done)
+    results = units[0]
+    for u in units[1:]:
+        results = results.unionByName(u)
+    results.write.mode("overwrite").partitionBy("predicted_days").parquet(ctx.path(f"sweep_results/run={run_id}"))
+    return results
