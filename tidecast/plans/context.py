@@ -58,9 +58,10 @@ class Context:
     def path(self, name: str) -> str:
         return f"{self.store}/{name}"
 
-    def cached(self, name: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+    def cached(self, name: str, build: Callable[[], DataFrame], refresh: bool = False,
+               partition_by: list[str] | None = None) -> DataFrame:
         """The stage table ``name``, built and written when absent or on ``refresh``."""
-        return refresh_or_load(self.spark, self.path(name), build, refresh)
+        return refresh_or_load(self.spark, self.path(name), build, refresh, partition_by)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as stage table ``name`` and return the stored copy."""

@@ -37,11 +37,15 @@ def labelled_articles(ctx: Context) -> DataFrame:
 
 
 def corpus_split_table(ctx: Context, refresh: bool = False) -> DataFrame:
-    """Labelled articles with clean text, position and part, written once."""
+    """Labelled articles with clean text, position and part.
+
+    Written once, partitioned by part: the training corpus and the scoring
+    corpus are its two partitions.
+    """
     def build() -> DataFrame:
         labelled = labelled_articles(ctx).withColumn("clean_text", clean_text("text")).drop("text")
         return C.chronological_split(labelled)
-    return ctx.cached("corpus_split", build, refresh)
+    return ctx.cached("corpus_split", build, refresh, partition_by=["part"])
 
 
 def vocabulary_table(ctx: Context, refresh: bool = False) -> DataFrame:
@@ -147,12 +151,11 @@ def normalize_news_text(spark: SparkSession, location: str) -> DataFrame:
 def chronological_corpus_split(spark: SparkSession, location: str) -> DataFrame:
     """Labelled articles in (date, link) order; the first 40% train, the rest are scored.
 
-    Writes the training and the scoring corpus as two stage tables.
+    The stage table is partitioned by part, so the training and the scoring
+    corpus are written as its two partitions.
     """
     ctx = context(spark, location)
     split = corpus_split_table(ctx)
-    # one write, two corpora: part=train and part=predict
-    ctx.write("corpus", split, partition_by=["part"])
     return split.select("news_url", "date", "polarity", "position", "part")
 
 

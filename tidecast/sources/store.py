@@ -37,10 +37,10 @@ def stage(spark: SparkSession, path: str, df: DataFrame,
 
 
 def refresh_or_load(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                    refresh: bool = False) -> DataFrame:
+                    refresh: bool = False, partition_by: list[str] | None = None) -> DataFrame:
     """Return the saved table at ``path``; build and save it when absent or asked to."""
     if not refresh:
         stored = read_stored(spark, path)
         if stored is not None:
             return stored
-    return stage(spark, path, build())
+    return stage(spark, path, build(), partition_by)
