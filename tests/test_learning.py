@@ -109,3 +109,12 @@ def test_sweep_covers_the_grid_and_resumes(spark, tiny):
     a = rows.sort_values(key).reset_index(drop=True)
     b = again.sort_values(key).reset_index(drop=True)
     assert a[key + ["study"]].equals(b[key + ["study"]])
+
+
+def test_pooled_linear_learner_learns_planted_signal(spark):
+    rows = _planted_rows(spark, n=120, assets=(1, 2, 3))
+    windows, stats = LP.supervised_windows(rows, "regression", look_back=3, predictions=10, with_sentiment=False)
+    fits = LP.fit_pooled(windows, "regression", [(0, {"epochs": 50, "reg_param": 0.0})])
+    scores = {r.asset_id: r.test_mape for r in LP.regression_scores(LP.regression_outcomes(fits, stats)).collect()}
+    assert set(scores) == {1, 2, 3}
+    assert all(v < 2.0 for v in scores.values())

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,3 +244,37 @@ def forecast_steps(outcomes: DataFrame, keys: Sequence[str] = ("asset_id", "tria
     """Test outcomes numbered step 1 to P in date order per asset (and trial)."""
     w = Window.partitionBy(*keys).orderBy("target_date", "sample")
     return outcomes.where(F.col("role") == "test").withColumn("step", F.row_number().over(w).cast("int"))
+
+
+# ---------------------------------------------------------------- pooled MLlib learners
+
+def fit_pooled(windows: DataFrame, task: str, trials: list[tuple[int, dict]]) -> DataFrame:
+    """One MLlib model per trial over every asset's (per-asset scaled) fit windows.
+
+    Regression uses LinearRegression, classification LogisticRegression; the
+    output has the shape ``fit_trials`` returns, so the same evaluation
+    applies. ``epochs`` is the iteration count and ``reg_param`` the penalty.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.regression import LinearRegression
+    vec = windows.withColumn("features_vec", array_to_vector(F.flatten("features")))
+    train = vec.where(F.col("role") == "fit")
+    scored_parts = []
+    for number, p in trials:
+        common = dict(featuresCol="features_vec", labelCol="y", maxIter=int(p.get("epochs", 20)),
+                      regParam=float(p.get("reg_param", 0.0)))
+        if task == "regression":
+            model = LinearRegression(**common).fit(train)
+            pred = F.col("prediction")
+        else:
+            model = LogisticRegression(**common).fit(train)
+            pred = vector_to_array("probability")[1]
+        out = model.transform(vec.where(F.col("role").isin("validation", "test")))
+        scored_parts.append(out.select(
+            "asset_id", F.lit(number).alias("trial"), "role", "sample", "target_date", "actual", "y",
+            pred.cast("double").alias("pred"), F.lit(None).cast("int").alias("best_epoch"),
+            F.lit(None).cast("string").alias("model")))
+    result = scored_parts[0]
+    for part in scored_parts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -26,8 +26,11 @@ def _search(ctx: Context, task: str, family: str, with_sentiment: bool, trials:
     for look_back in sorted({int(p["look_back"]) for p in trials}):
         chosen = [(i, p) for i, p in enumerate(trials) if int(p["look_back"]) == look_back]
         windows, stats = LP.supervised_windows(rows, task, look_back, predictions, with_sentiment)
-        fits = ctx.write(f"fits/study={study}/look_back={look_back}",
-                         LP.fit_trials(windows, family.lower(), task, chosen))
+        if family.lower() == "linear":
+            fitted = LP.fit_pooled(windows, task, chosen)
+        else:
+            fitted = LP.fit_trials(windows, family.lower(), task, chosen)
+        fits = ctx.write(f"fits/study={study}/look_back={look_back}", fitted)
         models = fits.where(F.col("role") == "model").select("asset_id", "trial", "model")
         models.write.mode("append").parquet(ctx.path(f"price_models/study={study}"))
         if task == "regression":
@@ -51,6 +54,8 @@ def _optimize(spark: SparkSession, location: str, task: str, family: str, with_s
     fixed = {} if look_back is None else {"look_back": look_back}
     if family.lower() == "cnn":
         fixed["look_back_min"] = 3
+    if family.lower() == "linear":
+        space = dict(space, reg_param=(1e-4, 1e-1))
     trials = LP.draw_params(space, n_trials, seed, fixed)
     for p in trials:
         p.pop("look_back_min", None)
