@@ -257,8 +257,10 @@ def fit_pooled(windows: DataFrame, task: str, trials: list[tuple[int, dict]]) ->
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.regression import LinearRegression
-    vec = windows.withColumn("features_vec", array_to_vector(F.flatten("features")))
-    train = vec.where(F.col("role") == "fit")
+    # missing feature values count as 0, as in the per-asset networks
+    flat = F.transform(F.flatten("features"), lambda x: F.coalesce(x, F.lit(0.0)))
+    vec = windows.withColumn("features_vec", array_to_vector(flat))
+    train = vec.where((F.col("role") == "fit") & F.col("y").isNotNull())
     scored_parts = []
     for number, p in trials:
         common = dict(featuresCol="features_vec", labelCol="y", maxIter=int(p.get("epochs", 20)),
