@@ -10,51 +10,80 @@ Each sentence gets a score from four parts, each in [0, 1]:
 
 score = 1.5 * title + 2.0 * keyword + 0.5 * length + 1.0 * position. The
 ``k`` best sentences (ties to the earlier one) are joined in their original
-order. Every step is a DataFrame operation partitioned by document.
+order.
+
+A summary depends only on its own document, and a document is one row, so
+the scoring runs as a map-only, Arrow-batched pandas function: no word or
+sentence is shuffled, and a long article costs time linear in its length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+import sys
+from collections import Counter
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidecast.functions.text import STOP_WORDS
 
 WEIGHTS = {"title": 1.5, "keyword": 2.0, "length": 0.5, "position": 1.0}
 IDEAL_LENGTH = 20
-SENTENCE_END = r"(?<=[.!?])\s+"
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+_WORD = re.compile(r"[^a-z']+")
+_STOP = frozenset(STOP_WORDS)
+
+# The scorer travels with the task, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_TYPE = T.StructType([T.StructField("n_sentences", T.IntegerType()),
+                             T.StructField("summary", T.StringType())])
+
+
+def _content_words(text: str) -> list[str]:
+    return [w for w in _WORD.split(text.lower()) if w and w not in _STOP]
+
+
+def summarize_text(title: str | None, text: str | None, k: int = 5) -> tuple[int, str | None]:
+    """(number of sentences, summary) of one text by the rules above."""
+    if not text:
+        return 0, None
+    sentences = [s for s in _SENTENCE_END.split(text.strip()) if s]
+    if not sentences:
+        return 0, None
+    words = [_content_words(s) for s in sentences]
+    counts = Counter(w for ws in words for w in ws)
+    top = max(counts.values()) if counts else 1
+    title_words = set(_content_words(title or ""))
+    n = len(sentences)
+    scored = []
+    for i, (s, ws) in enumerate(zip(sentences, words)):
+        title_share = len(set(ws) & title_words) / len(title_words) if title_words else 0.0
+        keyword = sum(counts[w] / top for w in ws) / len(ws) if ws else 0.0
+        length = max(0.0, 1 - abs(len(s.split()) - IDEAL_LENGTH) / IDEAL_LENGTH)
+        position = 1 - i / n
+        score = (WEIGHTS["title"] * title_share + WEIGHTS["keyword"] * keyword
+                 + WEIGHTS["length"] * length + WEIGHTS["position"] * position)
+        scored.append((-score, i))
+    chosen = sorted(i for _, i in sorted(scored)[:k])
+    return n, " ".join(sentences[i] for i in chosen)
 
 
-def content_words(col):
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    words = F.split(F.lower(col), r"[^a-z']+")
-    return F.filter(words, lambda w: (w != "") & ~F.array_contains(stop, w))
+def summary_column(title: str, text: str, k: int = 5):
+    """Column struct(n_sentences, summary) computed batch by batch with pandas."""
+    @F.pandas_udf(SUMMARY_TYPE)
+    def run(titles: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        rows = [summarize_text(t if isinstance(t, str) else None, x if isinstance(x, str) else None, k)
+                for t, x in zip(titles, texts)]
+        return pd.DataFrame(rows, columns=["n_sentences", "summary"])
+    return run(F.col(title), F.col(text))
 
 
 def summarize(docs: DataFrame, key: str, title: str, text: str, k: int = 5) -> DataFrame:
     """Per document: ``n_sentences`` and ``summary``, the k best sentences in source order."""
-    sentences = docs.select(key, content_words(title).alias("_title"),
-                            F.posexplode(F.split(F.trim(text), SENTENCE_END)).alias("_i", "sentence")) \
-                    .where(F.col("sentence") != "") \
-                    .withColumn("_words", content_words("sentence"))
-    words = sentences.select(key, "_i", F.explode("_words").alias("_w"))
-    counts = words.groupBy(key, "_w").agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn("_top", F.max("_n").over(Window.partitionBy(key)))
-    keyword = words.join(counts, [key, "_w"]).groupBy(key, "_i").agg(
-        F.avg(F.col("_n") / F.col("_top")).alias("_kw"))
-    n_sent = F.count(F.lit(1)).over(Window.partitionBy(key))
-    n_words = F.size(F.split(F.trim("sentence"), r"\s+"))
-    title_share = F.coalesce(F.try_divide(F.size(F.array_intersect(F.array_distinct("_words"), F.array_distinct("_title"))),
-                                          F.size(F.array_distinct("_title"))), F.lit(0.0))
-    scored = sentences.join(keyword, [key, "_i"], "left").select(
-        key, "_i", "sentence", n_sent.alias("n_sentences"),
-        (F.lit(WEIGHTS["title"]) * title_share
-         + F.lit(WEIGHTS["keyword"]) * F.coalesce(F.col("_kw"), F.lit(0.0))
-         + F.lit(WEIGHTS["length"]) * F.greatest(F.lit(0.0), 1 - F.abs(n_words - IDEAL_LENGTH) / F.lit(float(IDEAL_LENGTH)))
-         + F.lit(WEIGHTS["position"]) * (1 - F.col("_i") / n_sent)).alias("score"))
-    best = scored.withColumn("_rank", F.row_number().over(
-        Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("_i")))).where(F.col("_rank") <= k)
-    return best.groupBy(key).agg(
-        F.first("n_sentences").alias("n_sentences"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_i", "sentence"))),
-                                 lambda s: s["sentence"]), " ").alias("summary"))
+    return docs.select(key, summary_column(title, text, k).alias("_s")) \
+               .select(key, F.col("_s.n_sentences").alias("n_sentences"), F.col("_s.summary").alias("summary"))

@@ -183,11 +183,20 @@ def article_fetch_status(spark: SparkSession, location: str) -> DataFrame:
     return fetch_status(context(spark, location).tables.article_html)
 
 
+def article_pages(ctx: Context, refresh: bool = False) -> DataFrame:
+    """Latest successful page per link with its extracted title and text, written once."""
+    from tidecast.operators.html import extract_articles, latest_pages
+
+    def build() -> DataFrame:
+        pages = extract_articles(latest_pages(ctx.tables.article_html))
+        return pages.select("url", "article_title", "article_text")
+    return ctx.cached("article_pages", build, refresh)
+
+
 def enriched_articles(ctx: Context) -> tuple[DataFrame, DataFrame]:
     """(articles with extracted title, text and summary; links whose page failed to parse)."""
-    from tidecast.operators.html import extract_articles, latest_pages
     from tidecast.operators.summaries import summarize
-    pages = extract_articles(latest_pages(ctx.tables.article_html))
+    pages = article_pages(ctx)
     parsed = pages.where(F.col("article_text").isNotNull())
     rejects = pages.where(F.col("article_text").isNull()).select("url")
     summaries = summarize(parsed, "url", "article_title", "article_text")
@@ -213,10 +222,8 @@ def article_enrich(spark: SparkSession, location: str) -> DataFrame:
 
 def summarize_articles(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
     """The five most telling sentences of each downloaded article, in source order."""
-    from tidecast.operators.html import extract_articles, latest_pages
     from tidecast.operators.summaries import summarize
-    ctx = context(spark, location)
-    pages = extract_articles(latest_pages(ctx.tables.article_html)).where(F.col("article_text").isNotNull())
+    pages = article_pages(context(spark, location)).where(F.col("article_text").isNotNull())
     out = summarize(pages, "url", "article_title", "article_text", k)
     return out.select(F.col("url").alias("news_url"), "n_sentences", "summary")
 
