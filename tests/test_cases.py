@@ -228,3 +228,23 @@ def test_kernel_density_matches_brute_force(spark):
     grid = np.linspace(x.min(), x.max(), 50)
     want = np.exp(-((grid[:, None] - x[None, :]) / h) ** 2 / 2).sum(1) / (len(x) * h * math.sqrt(2 * math.pi))
     assert np.allclose(got.density.to_numpy(), want, rtol=1e-9)
+
+
+def test_window_layouts_keep_value_order(spark):
+    df = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0]],)], "w array<array<double>>")
+    row = df.select(*[TS.reshape_windows("w", k).alias(k) for k in ["LF", "LF1", "1LF", "L11F", "flat"]]).first()
+    assert row.LF == [[1.0, 2.0], [3.0, 4.0]]
+    assert row.LF1 == [[[1.0], [2.0]], [[3.0], [4.0]]]
+    assert row["1LF"] == [[[1.0, 2.0], [3.0, 4.0]]]
+    assert row.L11F == [[[[1.0, 2.0]]], [[[3.0, 4.0]]]]
+    assert row.flat == [1.0, 2.0, 3.0, 4.0]
+
+
+def test_head_tail_sort_and_union(spark):
+    a = spark.createDataFrame([(1, D(2021, 1, d), float(d)) for d in (3, 1, 2)], "asset_id long, date date, x double")
+    b = spark.createDataFrame([(1, D(2021, 1, 3), 9.0)], "asset_id long, date date, x double")
+    both = TS.union_batches([a, b])
+    assert both.count() == 4
+    assert [r.date.day for r in TS.sort_by_date(both, ["x"]).collect()] == [1, 2, 3, 3]
+    assert [r.date.day for r in TS.first_rows(a, ["asset_id"], 2).orderBy("rank").collect()] == [1, 2]
+    assert [r.date.day for r in TS.latest_rows(a, ["asset_id"], 2).orderBy("rank").collect()] == [3, 2]

@@ -226,3 +226,44 @@ def pairwise_correlation(df: DataFrame, keys: Sequence[str], cols: Sequence[str]
     names_b = F.array(*[F.lit(b) for _, b in pairs])
     return stats.select(*keys, F.element_at(names_a, F.col("_pair") + 1).alias("metric_a"),
                         F.element_at(names_b, F.col("_pair") + 1).alias("metric_b"), "n", r.alias("r"))
+
+
+def reshape_windows(col: str, layout: str = "LF"):
+    """A window (array of L rows of F values) in the layout a model reads; values keep their order.
+
+    ``LF``: as stored; ``LF1``: each value in its own array; ``1LF``: one
+    extra outer level; ``L11F``: each row wrapped twice; ``flat``: one
+    time-major array (rows one after another).
+    """
+    c = F.col(col)
+    if layout == "LF":
+        return c
+    if layout == "LF1":
+        return F.transform(c, lambda row: F.transform(row, lambda v: F.array(v)))
+    if layout == "1LF":
+        return F.array(c)
+    if layout == "L11F":
+        return F.transform(c, lambda row: F.array(F.array(row)))
+    if layout == "flat":
+        return F.flatten(c)
+    raise ValueError(f"unknown window layout {layout!r}")
+
+
+def sort_by_date(df: DataFrame, tiebreak: Sequence[str] = (), date: str = "date") -> DataFrame:
+    """Rows in ascending date order, ties broken by ``tiebreak`` columns."""
+    return df.orderBy(date, *tiebreak)
+
+
+def first_rows(df: DataFrame, keys: Sequence[str], n: int = 5, order: str = "date",
+               rank_col: str = "rank") -> DataFrame:
+    """The ``n`` earliest rows of each series, ranked 1 for the earliest."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order))
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """Append batches by column name, keeping repeated rows."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
