@@ -1,4 +1,4 @@
-"""Shared driver for the log-backed streaming jobs."""
+"""Shared runner for the log-backed streaming jobs."""
 
 from __future__ import annotations
 
