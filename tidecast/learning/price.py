@@ -122,11 +122,9 @@ FIT_SCHEMA = T.StructType([
 
 
 def _fit_group(family: str, task: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        params = json.loads(pdf["params"].iloc[0])
+    def fit_one(pdf: pd.DataFrame, trial: int, params: dict) -> pd.DataFrame:
         model_family = str(params.get("family", family)).lower()
-        asset, trial = int(pdf["asset_id"].iloc[0]), int(pdf["trial"].iloc[0])
-        pdf = pdf.sort_values(["role", "sample"])
+        asset = int(pdf["asset_id"].iloc[0])
 
         def arrays(role):
             part = pdf[pdf["role"] == role]
@@ -158,19 +156,33 @@ def _fit_group(family: str, task: str):
                                  "look_back": int(X.shape[1]), "n_features": int(X.shape[2]),
                                  "history": result.history})}]))
         return pd.concat(frames, ignore_index=True)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        trials = json.loads(pdf["trials"].iloc[0])
+        pdf = pdf.sort_values(["role", "sample"])
+        out = [fit_one(pdf, int(number), params) for number, params in trials]
+        return pd.concat(out, ignore_index=True) if out else \
+            pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
     return run
 
 
-def fit_trials(windows: DataFrame, family: str, task: str, trials: list[tuple[int, dict]]) -> DataFrame:
+def fit_trials(windows: DataFrame, family: str, task: str, trials: list[tuple[int, dict]],
+               per_group: int = 1) -> DataFrame:
     """Fit one network per asset and (number, parameters) trial.
 
-    Returns validation and test predictions (scaled) and one 'model' row per
-    fit holding its weights and loss history as JSON.
+    Trials are cut into chunks of ``per_group``; each asset's windows are
+    copied once per chunk and a task fits the chunk's trials one after
+    another. One trial per group gives the most parallelism; larger chunks
+    (a whole study, in the sweep) keep the shuffled copies few. Returns
+    validation and test predictions (scaled) and one 'model' row per fit
+    holding its weights and loss history as JSON.
     """
-    lit_trials = F.array(*[F.struct(F.lit(i).alias("trial"), F.lit(json.dumps(p)).alias("params"))
-                           for i, p in trials])
-    fanned = windows.select("*", F.inline(lit_trials))
-    return fanned.groupBy("asset_id", "trial").applyInPandas(_fit_group(family, task), FIT_SCHEMA)
+    chunks = [trials[i:i + per_group] for i in range(0, len(trials), max(per_group, 1))]
+    lit_chunks = F.array(*[F.struct(F.lit(c).alias("_chunk"),
+                                    F.lit(json.dumps([[n, p] for n, p in chunk])).alias("trials"))
+                           for c, chunk in enumerate(chunks)])
+    fanned = windows.select("*", F.inline(lit_chunks))
+    return fanned.groupBy("asset_id", "_chunk").applyInPandas(_fit_group(family, task), FIT_SCHEMA)
 
 
 def params_map(trials: list[dict]):

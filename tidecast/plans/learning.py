@@ -154,7 +154,8 @@ def _sweep_unit(ctx: Context, task: str, look_back: int, n_trials: int, repeats:
     for arm in SWEEP_ARMS:
         chosen = [(i, p) for (i, p), c in zip(trials, cells) if c[2] == arm]
         arm_windows = windows if arm else windows.withColumn("features", no_level)
-        parts.append(LP.fit_trials(arm_windows, "lstm", task, chosen))
+        # one chunk per study: windows are copied once per study, not once per trial
+        parts.append(LP.fit_trials(arm_windows, "lstm", task, chosen, per_group=n_trials))
     fits = ctx.write(f"sweep_fits/run={run_id}/task={task}/look_back={look_back}", parts[0].unionByName(parts[1]))
     if task == "regression":
         outcomes = LP.regression_outcomes(fits, stats)
