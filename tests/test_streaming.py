@@ -34,7 +34,9 @@ def test_daily_metrics_stream_restarts_and_takes_late_rows(spark):
             (2, "m", t(1, 2), 5.0, "m/2021.csv", t(1, 2, 13))]                 # exact repeat
     spark.createDataFrame(first, SCHEMA).coalesce(1).write.mode("append").parquet(source)
     job = DailyMetricsStream(spark, source, root, ["m"])
-    job.run()
+    before = rows_of(job.run())
+    job.compact()  # fold the log into a snapshot; the result must not change
+    assert rows_of(job.result()) == before
     spark.createDataFrame(late, SCHEMA).coalesce(1).write.mode("append").parquet(source)
     job = DailyMetricsStream(spark, source, root, ["m"])  # a restarted job
     got = job.run()
@@ -50,7 +52,9 @@ def test_daily_sentiment_stream_equals_batch(spark, tiny):
     pages = spark.read.parquet(os.path.join(tiny, "news_pages.parquet"))
     halves = pages.randomSplit([0.5, 0.5], seed=3)
     halves[0].write.mode("append").parquet(source)
-    DailySentimentStream(spark, source, root).run()
+    first = DailySentimentStream(spark, source, root)
+    first.run()
+    first.compact()
     halves[1].write.mode("append").parquet(source)
     got = DailySentimentStream(spark, source, root).run()
     assert rows_of(got) == rows_of(daily_sentiment(articles(pages)))

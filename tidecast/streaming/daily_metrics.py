@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tidecast.functions.dates import utc_day
 from tidecast.operators.feeds import clean_readings
 from tidecast.sources.tables import SCHEMAS
-from tidecast.streaming.common import read_log, start_log_stream
+from tidecast.streaming.common import compact_log, latest_snapshot, read_log, start_log_stream
 
 LOG_SCHEMA = T.StructType([
     T.StructField("asset_id", T.LongType()), T.StructField("metric", T.StringType()),
@@ -20,6 +20,15 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def winning_readings(log: DataFrame) -> DataFrame:
+    """One row per reading: the latest delivery, then the larger value."""
+    best = log.groupBy("asset_id", "metric", "ts").agg(
+        F.max(F.struct(F.col("loaded_at"), F.col("value").isNotNull().alias("has_value"),
+                       F.col("value"))).alias("_w"))
+    return best.select("asset_id", "metric", "ts", F.col("_w.value").alias("value"),
+                       F.col("_w.loaded_at").alias("loaded_at"))
+
+
 def daily_means_from_log(log: DataFrame) -> DataFrame:
     """Winner per reading (latest loaded_at, then larger value), then mean and count per day."""
     dated = log.withColumn("date", utc_day("ts")).repartition("asset_id", "metric", "date")
@@ -36,6 +45,7 @@ class DailyMetricsStream:
     def __init__(self, spark: SparkSession, source: str, root: str, metrics: Sequence[str]):
         self.spark = spark
         self.source = source
+        self.root = root.rstrip("/")
         self.log = f"{root.rstrip('/')}/log"
         self.checkpoint = f"{root.rstrip('/')}/checkpoint"
         self.metrics = list(metrics)
@@ -52,5 +62,13 @@ class DailyMetricsStream:
         self.start(True, files_per_batch).awaitTermination()
         return self.result()
 
+    def compact(self) -> int | None:
+        """Fold the log into a snapshot of winning readings; later results read less."""
+        return compact_log(self.spark, self.root, self.log, LOG_SCHEMA, winning_readings)
+
     def result(self) -> DataFrame:
-        return daily_means_from_log(read_log(self.spark, self.log, LOG_SCHEMA))
+        upto, base = latest_snapshot(self.spark, self.root, LOG_SCHEMA)
+        rows = read_log(self.spark, self.log, LOG_SCHEMA, after=upto)
+        if base is not None:
+            rows = base.unionByName(rows)
+        return daily_means_from_log(rows)

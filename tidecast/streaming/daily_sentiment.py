@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tidecast.operators.news import daily_sentiment, dedupe_articles, split_article_records
 from tidecast.sources.tables import SCHEMAS
-from tidecast.streaming.common import read_log, start_log_stream
+from tidecast.streaming.common import compact_log, latest_snapshot, read_log, start_log_stream
 
 LOG_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("news_url", T.StringType()),
@@ -18,6 +18,15 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def winning_records(log: DataFrame) -> DataFrame:
+    """One record per ticker and link: from the latest fetched page, then larger page id, then earlier position."""
+    best = log.groupBy("ticker", "news_url").agg(
+        F.max(F.struct(F.col("fetched_at"), F.col("page_id"), (-F.col("pos")).alias("_npos"),
+                       F.col("pos"), F.col("date"), F.col("sentiment"))).alias("_w"))
+    return best.select("ticker", "news_url", *[F.col(f"_w.{c}").alias(c) for c in
+                                               ("fetched_at", "page_id", "pos", "date", "sentiment")])
+
+
 def sentiment_from_log(log: DataFrame) -> DataFrame:
     """One record per ticker and link (latest fetched page wins), then the daily share."""
     arts = dedupe_articles(log, keep=("date", "sentiment"))
@@ -30,6 +39,7 @@ class DailySentimentStream:
     def __init__(self, spark: SparkSession, source: str, root: str):
         self.spark = spark
         self.source = source
+        self.root = root.rstrip("/")
         self.log = f"{root.rstrip('/')}/log"
         self.checkpoint = f"{root.rstrip('/')}/checkpoint"
 
@@ -46,5 +56,13 @@ class DailySentimentStream:
         self.start(True, files_per_batch).awaitTermination()
         return self.result()
 
+    def compact(self) -> int | None:
+        """Fold the log into a snapshot of winning records; later results read less."""
+        return compact_log(self.spark, self.root, self.log, LOG_SCHEMA, winning_records)
+
     def result(self) -> DataFrame:
-        return sentiment_from_log(read_log(self.spark, self.log, LOG_SCHEMA))
+        upto, base = latest_snapshot(self.spark, self.root, LOG_SCHEMA)
+        rows = read_log(self.spark, self.log, LOG_SCHEMA, after=upto)
+        if base is not None:
+            rows = base.unionByName(rows)
+        return sentiment_from_log(rows)
