@@ -13,6 +13,7 @@ from tidecast.learning import sentiment as LS
 from tidecast.learning.price import draw_params
 from tidecast.operators import corpus as C
 from tidecast.operators import evaluation as E
+from tidecast.operators.neighbours import nearmiss_undersample
 from tidecast.operators.ordering import global_position
 from tidecast.plans.context import CODE_VERSION, Context, context
 from tidecast.plans.modelling import with_ticker
@@ -115,3 +116,22 @@ def sentiment_predict(spark: SparkSession, location: str) -> DataFrame:
     prices = with_ticker(ctx, processed_daily_table(ctx))
     table = prices.join(daily, ["ticker", "date"]).select("asset_id", "date", *METRIC_COLUMNS, "polarity")
     return ctx.write("modelling_scored", table)
+
+
+def undersample_nearmiss(spark: SparkSession, location: str, k: int = 3, seed: int = SEED) -> DataFrame:
+    """The fitting articles balanced by NearMiss-1 on their 200 token ids.
+
+    The fitting rows are the labelled training articles outside the seeded
+    ten-percent test set. Every article of the smaller polarity class is
+    kept; of the larger class, as many articles are kept as the smaller one
+    has: those whose mean Euclidean distance to their ``k`` nearest
+    smaller-class articles is lowest (ties by link). The nearest-neighbour
+    search is exact and banded, so it never pairs every row with every row.
+    """
+    ctx = context(spark, location)
+    tokens = token_table(ctx).where((F.col("part") == "train") & F.col("polarity").isNotNull())
+    fit = C.shuffled_split(tokens, seed=seed).where(F.col("role") == "fit") \
+           .select("news_url", "polarity", "tokens")
+    rows = ctx.write(f"nearmiss_input/seed={seed}", fit)
+    balanced = nearmiss_undersample(rows, "news_url", "tokens", "polarity", k=k)
+    return balanced.select("news_url", "polarity", "nearest_mean", "tokens")
