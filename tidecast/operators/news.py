@@ -23,10 +23,16 @@ ARTICLE_COLUMNS = ["ticker", "news_url", "datetime", "date", "title", "text",
 POLARITY = {"Negative": 0, "Positive": 1, "Neutral": 2}
 
 
-def flatten_news(pages: DataFrame) -> DataFrame:
-    """One row per record with its page's ticker, fetch time, page id and position."""
+def flatten_news(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """One row per record with its page's ticker, fetch time, page id and position.
+
+    With ``fields``, only those record fields are unpacked, so the scan reads
+    just them from the nested column (not, say, every article text).
+    """
+    records = F.col("data") if fields is None else \
+        F.arrays_zip(*[F.col("data")[f].alias(f) for f in fields])
     exploded = pages.select("page_id", "batch", "ticker", "range_from", "range_to", "page",
-                            "fetched_at", F.posexplode("data").alias("pos", "r"))
+                            "fetched_at", F.posexplode(records).alias("pos", "r"))
     return exploded.select("page_id", "batch", "ticker", "range_from", "range_to", "page",
                            "fetched_at", "pos", "r.*")
 
@@ -94,11 +100,14 @@ def label_articles(arts: DataFrame) -> DataFrame:
 def page_audit(pages: DataFrame) -> DataFrame:
     """Per fetched range: reported, fetched, empty and missing pages, fetches and records."""
     rng = ["batch", "ticker", "range_from", "range_to"]
+    # the length of one short field's array is the record count; reading it
+    # alone keeps the record texts out of the scan
+    n_records = F.col("data")["type"]
     per_page = pages.groupBy(*rng, "page").agg(
         F.count(F.lit(1)).alias("_fetches"),
         F.max("total_pages").alias("_reported"),
-        F.bool_and(F.coalesce(F.size("data") <= 0, F.lit(True))).alias("_empty"),
-        F.sum(F.coalesce(F.greatest(F.size("data"), F.lit(0)), F.lit(0))).alias("_records"))
+        F.bool_and(F.coalesce(F.size(n_records) <= 0, F.lit(True))).alias("_empty"),
+        F.sum(F.coalesce(F.greatest(F.size(n_records), F.lit(0)), F.lit(0))).alias("_records"))
     out = per_page.groupBy(*rng).agg(
         F.max("_reported").alias("reported_pages"),
         F.count(F.lit(1)).alias("distinct_pages"),
@@ -137,7 +146,8 @@ def distinct_links_approx(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
     ``rsd`` 0.01 keeps estimates well inside 5% of the true count; the sketch
     is merged map side, so a hot source costs no more than any other.
     """
-    recs = with_news_time(flatten_news(pages)).where(F.col("datetime").isNotNull())
+    recs = with_news_time(flatten_news(pages, ("news_url", "source_name", "date"))) \
+        .where(F.col("datetime").isNotNull())
     return recs.groupBy(F.lower(F.trim("source_name")).alias("source"),
                         utc_month("datetime").alias("month")) \
                .agg(F.approx_count_distinct("news_url", rsd).cast("double").alias("approx_articles"))
