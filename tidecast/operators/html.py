@@ -56,15 +56,23 @@ def extract_articles(pages: DataFrame, html: str = "html") -> DataFrame:
     clean = F.col(html)
     for pattern in _BOILERPLATE:
         clean = F.regexp_replace(clean, pattern, " ")
-    body = F.regexp_extract(clean, r"(?is)<body\b[^>]*>(.*)", 1)
-    heading = strip_tags(F.regexp_extract(body, r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1))
+    # Each step is its own column: later steps read an earlier result more
+    # than once, and separate projections keep Spark from inlining (and so
+    # repeating) the regular expressions behind it.
+    staged = pages.withColumn("_body", F.regexp_extract(clean, r"(?is)<body\b[^>]*>(.*)", 1))
+    staged = staged.withColumn("_heading", strip_tags(
+        F.regexp_extract("_body", r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1)))
     page_title = F.trim(F.regexp_extract(F.col(html), r"(?is)<title\b[^>]*>(.*?)(?:\s+\|[^|<]*)?</title\s*>", 1))
-    title = unescape(F.when(heading != "", heading).otherwise(page_title))
     paragraphs = F.regexp_extract_all(
-        body, F.lit(r"(?is)<p\b[^>]*>(.*?)(?=<p\b|</p\s*>|</article\s*>|</div\s*>|</body\s*>|$)"), 1)
-    text = unescape(F.array_join(F.filter(F.transform(paragraphs, strip_tags), lambda p: p != ""), "\n"))
-    return pages.withColumn("article_title", F.when(title != "", title)) \
-                .withColumn("article_text", F.when(text != "", text))
+        "_body", F.lit(r"(?is)<p\b[^>]*>(.*?)(?=<p\b|</p\s*>|</article\s*>|</div\s*>|</body\s*>|$)"), 1)
+    staged = staged.select(
+        "*",
+        unescape(F.when(F.col("_heading") != "", F.col("_heading")).otherwise(page_title)).alias("_title"),
+        unescape(F.array_join(F.filter(F.transform(paragraphs, strip_tags), lambda p: p != ""), "\n"))
+        .alias("_text"))
+    return (staged.withColumn("article_title", F.when(F.col("_title") != "", F.col("_title")))
+                  .withColumn("article_text", F.when(F.col("_text") != "", F.col("_text")))
+                  .drop("_body", "_heading", "_title", "_text"))
 
 
 def latest_pages(attempts: DataFrame) -> DataFrame:
