@@ -90,15 +90,17 @@ def test_nearmiss_with_one_class_keeps_everything(spark):
     assert sorted(r.key for r in nearmiss_undersample(df, "key", "vec", "label").collect()) == ["a", "b"]
 
 
-def test_undersample_job_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_undersample_job_matches_brute_force(spark, folder):
     from tidecast.operators import corpus as C
     from tidecast.plans.context import context
     from tidecast.plans.news import token_table
     from tidecast.plans.sentiment import undersample_nearmiss
     from pyspark.sql import functions as F
 
-    got = undersample_nearmiss(spark, sf001).collect()
-    tokens = token_table(context(spark, sf001)).where((F.col("part") == "train") & F.col("polarity").isNotNull())
+    location = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = undersample_nearmiss(spark, location).collect()
+    tokens = token_table(context(spark, location)).where((F.col("part") == "train") & F.col("polarity").isNotNull())
     fit = C.shuffled_split(tokens, seed=1).where(F.col("role") == "fit").select("news_url", "polarity", "tokens")
     rows = [(r.news_url, r.polarity, list(r.tokens)) for r in fit.collect()]
     want = _brute_nearmiss(rows, 3)
@@ -112,4 +114,3 @@ def test_undersample_job_matches_brute_force(spark, sf001):
             assert r.nearest_mean is None
         else:
             assert r.nearest_mean == pytest.approx(want[r.news_url], rel=1e-9)
-    assert os.environ["TEST_DATA_DIR"]
