@@ -51,8 +51,13 @@ from pyspark.sql import types as T
 
 from tidecast.session import checkpoint_root
 
-BAND_SIZE = 1024
-GROUP_SIZE = 2048
+# Each query row is copied to every band it may find neighbours in, and each
+# band's points to every slice of its queries, so copies grow as
+# n_queries * n_points * (1 / BAND_SIZE + 1 / GROUP_SIZE) when pruning is
+# weak. Large bands keep that small; NumPy blocks of BLOCK queries keep a
+# group's distance matrix small (BLOCK x BAND_SIZE doubles).
+BAND_SIZE = 4096
+GROUP_SIZE = 4096
 # rows of the sample the projection direction is fitted on
 DIRECTION_SAMPLE = 100_000
 # queries per NumPy block inside a group, to bound the block's memory
@@ -188,8 +193,11 @@ def nearest_mean_distance(queries: DataFrame, points: DataFrame, key: str, vecto
     spark = queries.sparkSession
     keyed = queries.withColumn("_qv", _vector(vector)).withColumn("_qk", _digest("_qv"))
     distinct_q = keyed.groupBy("_qk").agg(F.first("_qv").alias("_v"))
+    checkpoint_root(spark)
+    # several passes read the distinct points: write them once
     pts = (points.select(_vector(vector).alias("_v")).withColumn("_pk", _digest("_v"))
-                 .groupBy("_pk").agg(F.first("_v").alias("_v"), F.count(F.lit(1)).alias("_c")))
+                 .groupBy("_pk").agg(F.first("_v").alias("_v"), F.count(F.lit(1)).alias("_c"))
+                 .checkpoint(eager=True))
     totals = pts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("_c").alias("rows")).first()
     n_points = int(totals["rows"] or 0)
     if n_points == 0:
@@ -200,11 +208,12 @@ def nearest_mean_distance(queries: DataFrame, points: DataFrame, key: str, vecto
     splits = _band_splits(pts, int(totals["distinct"]), k, band_size)
     banded = _bucket(pts, splits, ["_t"], ["_b"]).select("_pk", F.col("_b").cast("int").alias("_band"), "_v", "_c")
     qs = distinct_q.withColumn("_t", _project("_v", u))
-    qs = _bucket(qs, splits, ["_t"], ["_b"]).withColumn("_band", F.col("_b").cast("int")).drop("_b")
+    # both passes read the distinct queries: write them once
+    qs = _bucket(qs, splits, ["_t"], ["_b"]).withColumn("_band", F.col("_b").cast("int")).drop("_b") \
+        .checkpoint(eager=True)
 
     # the first pass feeds both the radius and the final merge: checkpoint it
     # (into the shared checkpoint folder) so its groups are computed once
-    checkpoint_root(spark)
     first = _pass(qs, banded, k, group_size, band_size).checkpoint(eager=True)
     radius = first.groupBy("_qk").agg(F.collect_list(F.struct("_d", "_c")).alias("_pairs")) \
                   .select("_qk", F.element_at(_k_smallest(k), k).alias("_r"))
@@ -257,7 +266,9 @@ def nearmiss_undersample(df: DataFrame, key: str, vector: str, label: str, k: in
         if row[label] == minority_label:
             continue
         others = labelled.where(F.col(label) == F.lit(row[label]))
-        scored = nearest_mean_distance(others, minority, key, vector, k=k, out=out)
+        # ranking takes three passes over the scores (count, sample, number):
+        # write them once rather than search for neighbours three times
+        scored = nearest_mean_distance(others, minority, key, vector, k=k, out=out).checkpoint(eager=True)
         # the smallest class is not empty, so every mean is set
         ranked = global_position(scored, [F.col(out), F.col(key)], out="_rank")
         kept.append(ranked.where(F.col("_rank") <= n_min).drop("_rank"))
