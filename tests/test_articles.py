@@ -29,6 +29,7 @@ def test_extraction_handles_awkward_markup(spark):
 
 
 def test_summary_keeps_k_sentences_in_source_order(spark):
+    # a made-up article for the test, not real news
     text = ("Bitcoin rallies as traders buy. Weather was mild today. Bitcoin traders expect more gains soon. "
             "Nothing else happened. Markets closed. Bitcoin rallies again on strong buying by traders.")
     df = spark.createDataFrame([("u", "Bitcoin rallies", text)], "url string, title string, text string")
