@@ -9,6 +9,8 @@ reloaded with MLlib's writer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -65,8 +67,7 @@ def fit_classifier(fit_rows: DataFrame, validation: DataFrame, params: dict) ->
     """Fit the pipeline; for logistic regression keep the iteration count with the lowest validation loss.
 
     Epoch checkpoints are the iteration counts e/4, e/2, 3e/4 and e, fitted
-    together with ``fitMultiple``. Returns the model and the (epoch,
-    validation loss) history.
+    side by side. Returns the model and the (epoch, validation loss) history.
     """
     features = Pipeline(stages=featurizer()).fit(fit_rows)
     train = features.transform(fit_rows).select("label", "features").cache()
@@ -75,16 +76,22 @@ def fit_classifier(fit_rows: DataFrame, validation: DataFrame, params: dict) ->
     epochs = int(params.get("epochs", 20))
     if isinstance(clf, LogisticRegression):
         checkpoints = sorted({max(1, epochs * k // 4) for k in (1, 2, 3, 4)})
-        maps = [{clf.maxIter: e} for e in checkpoints]
-        fitted = [None] * len(maps)
-        for index, model in clf.fitMultiple(train, maps):
-            fitted[index] = model
+        candidates = [clf.copy({clf.maxIter: e}) for e in checkpoints]
     else:
-        checkpoints, fitted = [epochs], [clf.fit(train)]
-    history = []
-    for e, m in zip(checkpoints, fitted):
-        loss = log_loss(positive_probability(m.transform(val))) if validation.take(1) else float("nan")
-        history.append((e, loss))
+        checkpoints, candidates = [epochs], [clf]
+    has_validation = bool(validation.take(1))
+
+    def fit_and_score(estimator):
+        # each checkpoint is an independent fit: Spark runs jobs submitted
+        # from several threads side by side
+        model = estimator.fit(train)
+        loss = log_loss(positive_probability(model.transform(val))) if has_validation else float("nan")
+        return model, loss
+
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        results = list(pool.map(fit_and_score, candidates))
+    fitted = [m for m, _ in results]
+    history = [(e, loss) for e, (_, loss) in zip(checkpoints, results)]
     losses = [h[1] if h[1] is not None and np.isfinite(h[1]) else np.inf for h in history]
     best = fitted[int(np.argmin(losses))]
     train.unpersist()
