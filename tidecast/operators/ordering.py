@@ -22,18 +22,23 @@ SAMPLE_SEED = 17
 
 
 def _range_of(key: Column, fields: list, bounds: list) -> Column:
-    """Number of boundaries at or below ``key``: the 0-based range of the row."""
-    if not bounds:
-        return F.lit(0)
+    """Number of boundaries at or below ``key``: the 0-based range of the row.
 
+    A balanced tree of comparisons (a binary search written as nested
+    CASE WHEN), so a row takes about log2(ranges) comparisons, however many
+    ranges a large cluster uses.
+    """
     def literal(b):
         return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields)])
 
-    terms = [F.when(key >= literal(b), 1).otherwise(0) for b in bounds]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    def search(lo: int, hi: int) -> Column:
+        # the answer lies in [lo, hi]
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= literal(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(bounds))
 
 
 def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "position",
@@ -51,10 +56,15 @@ def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "po
     bounds: list = []
     if total > 0 and n > 1:
         fraction = min(1.0, SAMPLES_PER_RANGE * n / total)
-        sample = sorted(tuple(r._key) for r in keyed.select("_key").sample(fraction, SAMPLE_SEED).collect())
+        # the sample (about SAMPLES_PER_RANGE keys per range) is sorted by
+        # Spark, so the boundaries follow Spark's ordering of nulls and NaN
+        sample = [tuple(r._key) for r in
+                  keyed.select("_key").sample(fraction, SAMPLE_SEED).orderBy("_key").collect()]
         step = len(sample) / n
-        picked = {sample[int(i * step)] for i in range(1, n) if int(i * step) < len(sample)}
-        bounds = sorted(picked)
+        for i in range(1, n):
+            j = int(i * step)
+            if j < len(sample) and (not bounds or sample[j] != bounds[-1]):
+                bounds.append(sample[j])
     fields = list(keyed.schema["_key"].dataType.fields)
     ranged = keyed.withColumn("_range", _range_of(F.col("_key"), fields, bounds))
     local = ranged.withColumn("_local", F.row_number().over(
