@@ -145,6 +145,21 @@ def direction_labels(spark: SparkSession, location: str) -> DataFrame:
     return direction_label(processed.select("asset_id", "date", PRICE), ["asset_id"], PRICE)
 
 
+def direction_balance(spark: SparkSession, location: str) -> DataFrame:
+    """Class balance of the direction task per asset: labelled days, up days, down days, up share.
+
+    One grouped count over the direction labels, combined map side; it
+    shows how far a direction classifier's accuracy must rise above the
+    share of the larger class to mean anything.
+    """
+    labels = direction_labels(spark, location)
+    return labels.groupBy("asset_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count_if(F.col("signal") == 1).alias("n_up"),
+        F.count_if(F.col("signal") == 0).alias("n_down")) \
+        .withColumn("up_share", F.col("n_up") / F.col("n_days"))
+
+
 def price_moving_average(spark: SparkSession, location: str,
                          sizes: tuple[int, ...] = (10, 50, 200)) -> DataFrame:
     """Trailing simple moving averages of the processed price over 10, 50 and 200 rows."""
@@ -291,6 +306,14 @@ SELECT asset_id, date, market_price, CAST(nxt > market_price AS INTEGER) AS sign
 FROM n WHERE nxt IS NOT NULL
 """
 
+DIRECTION_BALANCE_SQL = f"""
+WITH d AS ({DIRECTION_LABELS_SQL})
+SELECT asset_id, count(*) AS n_days, count(*) FILTER (WHERE signal = 1) AS n_up,
+       count(*) FILTER (WHERE signal = 0) AS n_down,
+       count(*) FILTER (WHERE signal = 1) / count(*) AS up_share
+FROM d GROUP BY asset_id
+"""
+
 MOVING_AVERAGE_SQL = f"""
 WITH p AS ({PROCESSED_DAILY_SQL})
 SELECT asset_id, date,
