@@ -18,6 +18,7 @@ CASES = {
     "daily_metric_profile": (P.daily_metric_profile, P.DAILY_METRIC_PROFILE_SQL, ["column_name"]),
     "latest_price_days": (P.latest_price_days, P.LATEST_PRICE_DAYS_SQL, ["asset_id", "date"]),
     "direction_labels": (P.direction_labels, P.DIRECTION_LABELS_SQL, ["asset_id", "date"]),
+    "sentiment_price_lead": (M.sentiment_price_lead, M.SENTIMENT_PRICE_LEAD_SQL, ["asset_id", "lead_rows"]),
     "direction_balance": (P.direction_balance, P.DIRECTION_BALANCE_SQL, ["asset_id"]),
     "moving_average": (P.price_moving_average, P.MOVING_AVERAGE_SQL, ["asset_id", "date"]),
     "exponential_average": (P.price_exponential_average, M.EXPONENTIAL_AVERAGE_SQL, ["asset_id", "date"]),

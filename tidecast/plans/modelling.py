@@ -8,7 +8,7 @@ dormant indicators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.catalogue import FEATURE_COLUMNS, METRIC_COLUMNS, PRICE
@@ -103,6 +103,31 @@ def sentiment_moving_average(spark: SparkSession, location: str, n: int = 10) ->
     return TS.moving_average(table, ["asset_id"], "polarity", [n])
 
 
+def sentiment_price_lead(spark: SparkSession, location: str, leads: tuple[int, ...] = (0, 1, 2, 3)) -> DataFrame:
+    """Does sentiment lead price? Per asset and lead k, Pearson r of a day's sentiment share
+    and the relative price change k rows later, over the modelling table.
+
+    The change of a row is its price over the previous row's, minus one
+    (null after a zero price). Lead 0 pairs a day's share with that day's
+    own change. r is null below two pairs or when either side is constant.
+    The windows run per asset over at most one row per day, and all leads
+    are unpivoted into one narrow aggregation.
+    """
+    table = modelling_stage(context(spark, location)).select("asset_id", "date", "polarity", PRICE)
+    w = Window.partitionBy("asset_id").orderBy("date")
+    prev = F.lag(PRICE).over(w)
+    changes = table.withColumn("_change", F.when(prev != 0, F.col(PRICE) / prev - 1))
+    ahead = changes.select("asset_id", "polarity", *[F.lead("_change", k).over(w).alias(f"_y{k}") for k in leads])
+    pairs = F.array(*[F.struct(F.lit(k).alias("lead_rows"), F.col("polarity").cast("double").alias("_x"),
+                               F.col(f"_y{k}").alias("_y")) for k in leads])
+    long = ahead.select("asset_id", F.inline(pairs)).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    stats = long.groupBy("asset_id", "lead_rows").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("_x", "_y").alias("_c"),
+        F.stddev_pop("_x").alias("_sx"), F.stddev_pop("_y").alias("_sy"))
+    r = F.when(F.col("n") >= 2, F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy")))
+    return stats.select("asset_id", F.col("lead_rows").cast("int").alias("lead_rows"), "n", r.alias("r"))
+
+
 def tail_split(spark: SparkSession, location: str, look_back: int = LOOK_BACK,
                predictions: int = PREDICTIONS) -> DataFrame:
     """Each asset's last L + P + 1 modelling rows are 'test', the rest 'train'."""
@@ -186,6 +211,25 @@ SELECT asset_id, date, polarity,
 FROM m
 """
 
+SENTIMENT_PRICE_LEAD_SQL = f"""
+WITH m AS ({MODELLING_TABLE_SQL}),
+c AS (SELECT asset_id, date, polarity,
+             CASE WHEN lag({PRICE}) OVER w <> 0 THEN {PRICE} / lag({PRICE}) OVER w - 1 END AS chg
+      FROM m WINDOW w AS (PARTITION BY asset_id ORDER BY date)),
+l AS (SELECT asset_id, CAST(polarity AS DOUBLE) AS x, chg AS y0, lead(chg, 1) OVER w AS y1,
+             lead(chg, 2) OVER w AS y2, lead(chg, 3) OVER w AS y3
+      FROM c WINDOW w AS (PARTITION BY asset_id ORDER BY date)),
+u AS (SELECT asset_id, 0 AS lead_rows, x, y0 AS y FROM l UNION ALL
+      SELECT asset_id, 1, x, y1 FROM l UNION ALL
+      SELECT asset_id, 2, x, y2 FROM l UNION ALL
+      SELECT asset_id, 3, x, y3 FROM l),
+s AS (SELECT asset_id, lead_rows, count(*) AS n, covar_pop(x, y) AS cv, stddev_pop(x) AS sx, stddev_pop(y) AS sy
+      FROM u WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY asset_id, lead_rows)
+SELECT asset_id, CAST(lead_rows AS INTEGER) AS lead_rows, n,
+       CASE WHEN n >= 2 AND sx * sy <> 0 THEN cv / (sx * sy) END AS r
+FROM s
+"""
+
 _SPLIT_SQL = f"""
 SELECT *, CASE WHEN polarity > 0.75 THEN 2 ELSE 1 END AS level,
        CASE WHEN row_number() OVER (PARTITION BY asset_id ORDER BY date DESC) <= 11 THEN 'test' ELSE 'train' END AS part
