@@ -161,10 +161,17 @@ def top_sources(arts: DataFrame, n: int = 10) -> DataFrame:
                 .select("source_name"))
 
 
+# outlet lists up to this many names are broadcast into the source filter
+MAX_BROADCAST_OUTLETS = 100_000
+
+
 def filter_sources(arts: DataFrame, allowed: DataFrame | Sequence[str]) -> DataFrame:
     """Articles whose source name equals a listed outlet exactly."""
     if isinstance(allowed, DataFrame):
-        # a short outlet list: broadcast into a semi-join
-        return arts.join(F.broadcast(allowed.select("source_name").distinct()), "source_name",
-                         "left_semi")
+        outlets = allowed.select("source_name").distinct()
+        # broadcast the list into the semi-join only when it is proven short;
+        # a longer one is joined by shuffling both sides on the name
+        if outlets.limit(MAX_BROADCAST_OUTLETS + 1).count() <= MAX_BROADCAST_OUTLETS:
+            outlets = F.broadcast(outlets)
+        return arts.join(outlets, "source_name", "left_semi")
     return arts.where(F.col("source_name").isin(*allowed))
