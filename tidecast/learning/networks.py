@@ -76,39 +76,47 @@ class LSTM:
     def forward(self, X):
         B, L, _ = X.shape
         u = self.u
+        # the input part of every gate, for all steps in one product
+        XW = (X.reshape(B * L, -1) @ self.p["Wx"] + self.p["b"]).reshape(B, L, 4 * u)
         h = np.zeros((B, u))
         c = np.zeros((B, u))
         steps = []
         for t in range(L):
-            z = X[:, t] @ self.p["Wx"] + h @ self.p["Wh"] + self.p["b"]
-            i, f, o = _sigmoid(z[:, :u]), _sigmoid(z[:, u:2 * u]), _sigmoid(z[:, 2 * u:3 * u])
+            z = XW[:, t] + h @ self.p["Wh"]
+            ifo = _sigmoid(z[:, :3 * u])
+            i, f, o = ifo[:, :u], ifo[:, u:2 * u], ifo[:, 2 * u:]
             g = _act(self.act, z[:, 3 * u:])
             c_prev, h_prev = c, h
             c = f * c + i * g
             tc = np.tanh(c)
             h = o * tc
-            steps.append((X[:, t], h_prev, c_prev, i, f, o, g, z[:, 3 * u:], c, tc))
-        return (h @ self.p["V"] + self.p["v"])[:, 0], (steps, h)
+            steps.append((h_prev, c_prev, i, f, o, g, z[:, 3 * u:], tc))
+        return (h @ self.p["V"] + self.p["v"])[:, 0], (X, steps, h)
 
     def backward(self, dout, cache):
-        steps, h_last = cache
+        X, steps, h_last = cache
         u = self.u
-        g = {k: np.zeros_like(v) for k, v in self.p.items()}
-        g["V"] = h_last.T @ dout[:, None]
-        g["v"] = np.array([dout.sum()])
+        g = {"V": h_last.T @ dout[:, None], "v": np.array([dout.sum()])}
         dh = dout[:, None] @ self.p["V"].T
         dc = np.zeros_like(dh)
-        for x, h_prev, c_prev, i, f, o, gg, zg, c, tc in reversed(steps):
+        dZ = np.empty((X.shape[0], X.shape[1], 4 * u))
+        H = np.empty((X.shape[0], X.shape[1], u))
+        for t in range(len(steps) - 1, -1, -1):
+            h_prev, c_prev, i, f, o, gg, zg, tc = steps[t]
             do = dh * tc
             dc = dc + dh * o * (1 - tc * tc)
             di, df, dg = dc * gg, dc * c_prev, dc * i
             dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), do * o * (1 - o),
                                  dg * _dact(self.act, zg, gg)], axis=1)
-            g["Wx"] += x.T @ dz
-            g["Wh"] += h_prev.T @ dz
-            g["b"] += dz.sum(0)
+            dZ[:, t] = dz
+            H[:, t] = h_prev
             dh = dz @ self.p["Wh"].T
             dc = dc * f
+        # the weight gradients of all steps in one product each
+        flat_dz = dZ.reshape(-1, 4 * u)
+        g["Wx"] = X.reshape(flat_dz.shape[0], -1).T @ flat_dz
+        g["Wh"] = H.reshape(flat_dz.shape[0], -1).T @ flat_dz
+        g["b"] = flat_dz.sum(0)
         return g
 
 
