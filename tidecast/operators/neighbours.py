@@ -187,7 +187,8 @@ def nearest_mean_distance(queries: DataFrame, points: DataFrame, key: str, vecto
     """Add ``out`` to ``queries``: mean distance to its ``min(k, #points)`` nearest ``points``.
 
     ``vector`` names an array column of equal length in both inputs (nulls
-    count as 0); ``key`` must be unique among the queries. Every point row
+    count as 0; NaN is not a valid coordinate); ``key`` must be unique
+    among the queries. Every point row
     counts, repeated vectors included. With no points, ``out`` is null.
     """
     spark = queries.sparkSession
