@@ -12,6 +12,8 @@ from tidecast.operators.ordering import global_position
 # NUM_WORDS words does.
 NUM_WORDS = 10000
 SEQUENCE_LENGTH = 200
+# share of the labelled training articles held out as test rows
+TEST_FRACTION = 0.1
 
 
 def chronological_split(df: DataFrame, fraction: float = 0.4, order: tuple[str, ...] = ("date", "news_url"),
@@ -60,7 +62,7 @@ def encode_tokens(docs: DataFrame, vocabulary: DataFrame, key: str = "news_url",
                 .drop("_ids", "_pairs"))
 
 
-def shuffled_split(df: DataFrame, key: str = "news_url", test: float = 0.1, seed: int = 1,
+def shuffled_split(df: DataFrame, key: str = "news_url", test: float = TEST_FRACTION, seed: int = 1,
                    role: str = "role") -> DataFrame:
     """Exactly ceil(test * n) rows are 'test', chosen by a seeded hash order of ``key``.
 

@@ -27,19 +27,22 @@ SEED = 1
 def training_rows(ctx: Context, seed: int = SEED) -> DataFrame:
     """Labelled training articles with role fit / validation / test.
 
-    Test is the seeded ten percent; validation is the last fifth of the
-    remaining rows in the same seeded order.
+    Test is the seeded ten percent (the first rows in a seeded hash order,
+    as ``shuffled_split`` picks them); validation is the last fifth of the
+    remaining rows in the same order. Because the test rows come first, a
+    row's place among the others is its overall place minus the test count,
+    so one global numbering serves both cuts.
     """
     tokens = token_table(ctx).where((F.col("part") == "train") & F.col("polarity").isNotNull())
-    roles = C.shuffled_split(tokens, seed=seed)
-    fit = roles.where(F.col("role") == "fit")
-    ordered = global_position(fit, [F.xxhash64(F.lit(seed), F.col("news_url")), F.col("news_url")],
+    ordered = global_position(tokens, [F.xxhash64(F.lit(seed), F.col("news_url")), F.col("news_url")],
                               out="_order")
-    n_fit = fit.select(F.count(F.lit(1))).scalar()
-    fit_roles = ordered.withColumn("role", F.when(F.col("_order") > F.floor(n_fit * F.lit(1 - VALIDATION_FRACTION)),
-                                                  "validation").otherwise("fit")).drop("_order")
-    rows = fit_roles.unionByName(roles.where(F.col("role") == "test"))
-    return rows.withColumn("label", F.col("polarity").cast("double"))
+    total = tokens.select(F.count(F.lit(1))).scalar()
+    n_test = F.ceil(F.lit(total) * F.lit(C.TEST_FRACTION))
+    n_fit = F.lit(total) - n_test
+    role = (F.when(F.col("_order") <= n_test, "test")
+             .when(F.col("_order") - n_test > F.floor(n_fit * F.lit(1 - VALIDATION_FRACTION)), "validation")
+             .otherwise("fit"))
+    return ordered.withColumn("role", role).drop("_order").withColumn("label", F.col("polarity").cast("double"))
 
 
 def _fit(ctx: Context, rows: DataFrame, params: dict):
