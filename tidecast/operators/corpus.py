@@ -19,8 +19,8 @@ TEST_FRACTION = 0.1
 def chronological_split(df: DataFrame, fraction: float = 0.4, order: tuple[str, ...] = ("date", "news_url"),
                         part: str = "part") -> DataFrame:
     """Positions in (date, link) order; the first floor(fraction * n) rows are 'train'."""
-    positioned = global_position(df, list(order), out="position")
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = df.count()
+    positioned = global_position(df, list(order), out="position", total=total)
     cut = F.floor(total * F.lit(fraction))
     return positioned.withColumn(part, F.when(F.col("position") <= cut, "train").otherwise("predict"))
 
@@ -69,7 +69,8 @@ def shuffled_split(df: DataFrame, key: str = "news_url", test: float = TEST_FRAC
     The order depends only on the key and the seed, so every run and any
     partitioning choose the same rows.
     """
-    shuffled = global_position(df, [F.xxhash64(F.lit(seed), F.col(key)), F.col(key)], out="_shuffle")
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = df.count()
+    shuffled = global_position(df, [F.xxhash64(F.lit(seed), F.col(key)), F.col(key)], out="_shuffle",
+                               total=total)
     return shuffled.withColumn(role, F.when(F.col("_shuffle") <= F.ceil(total * F.lit(test)), "test")
                                .otherwise("fit")).drop("_shuffle")

@@ -42,17 +42,19 @@ def _range_of(key: Column, fields: list, bounds: list) -> Column:
 
 
 def global_position(df: DataFrame, order: Sequence[Column | str], out: str = "position",
-                    ranges: int | None = None) -> DataFrame:
+                    ranges: int | None = None, total: int | None = None) -> DataFrame:
     """Add ``out``: 1-based position of each row in ``order`` over the whole table.
 
     ``order`` must be a total order (break ties with a unique column).
+    ``total``, the row count of ``df`` when the caller has it, saves a count.
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     key = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(cols)])
     keyed = df.withColumn("_key", key)
-    total = keyed.count()
+    if total is None:
+        total = keyed.count()
     bounds: list = []
     if total > 0 and n > 1:
         fraction = min(1.0, SAMPLES_PER_RANGE * n / total)

@@ -34,9 +34,9 @@ def training_rows(ctx: Context, seed: int = SEED) -> DataFrame:
     so one global numbering serves both cuts.
     """
     tokens = token_table(ctx).where((F.col("part") == "train") & F.col("polarity").isNotNull())
+    total = tokens.count()
     ordered = global_position(tokens, [F.xxhash64(F.lit(seed), F.col("news_url")), F.col("news_url")],
-                              out="_order")
-    total = tokens.select(F.count(F.lit(1))).scalar()
+                              out="_order", total=total)
     n_test = F.ceil(F.lit(total) * F.lit(C.TEST_FRACTION))
     n_fit = F.lit(total) - n_test
     role = (F.when(F.col("_order") <= n_test, "test")
