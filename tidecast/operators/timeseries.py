@@ -213,10 +213,17 @@ def pairwise_correlation(df: DataFrame, keys: Sequence[str], cols: Sequence[str]
     """
     keys = list(keys)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    cells = F.array(*[F.struct(F.lit(i).alias("_pair"), F.col(a).cast("double").alias("_x"),
-                               F.col(b).cast("double").alias("_y"))
-                      for i, (a, b) in enumerate(pairs)])
-    long = df.select(*keys, F.inline(cells)).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    # One array of the row's values and a constant list of pair positions:
+    # the generated code stays small (an array of one struct per pair built
+    # from the columns would outgrow the method limit and turn code
+    # generation off for the whole stage).
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    first = F.array(*[F.lit(cols.index(a) + 1) for a, _ in pairs])
+    second = F.array(*[F.lit(cols.index(b) + 1) for _, b in pairs])
+    long = (df.select(*keys, values.alias("_v"), F.posexplode(first).alias("_pair", "_a"))
+              .select(*keys, "_pair", F.element_at("_v", F.col("_a")).alias("_x"),
+                      F.element_at("_v", F.element_at(second, F.col("_pair") + 1)).alias("_y"))
+              .where(F.col("_x").isNotNull() & F.col("_y").isNotNull()))
     stats = long.groupBy(*keys, "_pair").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("_x", "_y").alias("_c"),
         F.stddev_pop("_x").alias("_sx"), F.stddev_pop("_y").alias("_sy"))
