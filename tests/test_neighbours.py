@@ -43,6 +43,31 @@ def test_nearest_mean_matches_brute_force(spark, band_size, group_size):
         assert got[f"q{i:03d}"] == pytest.approx(_brute_mean(q, P, 3), rel=1e-12, abs=1e-12)
 
 
+def test_groups_meet_across_shuffle_partitions(spark):
+    """Both sides of each co-group must land in the same shuffle partition.
+
+    With partition coalescing off, the shuffles keep all their partitions
+    (as on a cluster), so a key typed differently on the two sides would
+    leave queries without neighbours.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rng = np.random.default_rng(5)
+        points = _rows(rng, 120, 5)
+        queries = _rows(rng, 150, 5)
+        qdf = spark.createDataFrame([(f"q{i:03d}", v) for i, v in enumerate(queries)], "key string, vec array<int>")
+        pdf = spark.createDataFrame([(v,) for v in points], "vec array<int>")
+        got = {r.key: r.nearest_mean for r in nearest_mean_distance(
+            qdf, pdf, "key", "vec", k=3, band_size=16, group_size=8).collect()}
+    finally:
+        spark.conf.set(key, before)
+    P = np.array(points, dtype=float)
+    for i, v in enumerate(queries):
+        assert got[f"q{i:03d}"] == pytest.approx(_brute_mean(np.array(v, dtype=float), P, 3), rel=1e-12)
+
+
 def test_fewer_points_than_k_and_no_points(spark):
     qdf = spark.createDataFrame([("a", [0, 0]), ("b", [3, 4])], "key string, vec array<int>")
     two = spark.createDataFrame([([0, 0],), ([6, 8],)], "vec array<int>")

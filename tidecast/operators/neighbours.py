@@ -158,12 +158,15 @@ def _pass(queries: DataFrame, points: DataFrame, k: int, group_size: int, band_s
     q_slices = queries.groupBy("_band").agg(F.ceil(F.count(F.lit(1)) / F.lit(group_size)).cast("int").alias("_qs"))
     p_chunks = points.groupBy("_band").agg(F.ceil(F.count(F.lit(1)) / F.lit(band_size)).cast("int").alias("_pc"))
     layout = q_slices.join(p_chunks, "_band")  # one row per band
+    # The grouping keys must have the same types on both sides: the two sides
+    # are hash-partitioned separately, and an INT and a LONG of equal value
+    # hash to different partitions.
     q = (queries.join(layout, "_band")
-                .withColumn("_slice", F.pmod(F.xxhash64("_qk"), F.col("_qs")))
+                .withColumn("_slice", F.pmod(F.xxhash64("_qk"), F.col("_qs")).cast("int"))
                 .select("_qk", "_v", "_band", "_slice",
                         F.explode(F.sequence(F.lit(0), F.col("_pc") - 1)).alias("_chunk")))
     p = (points.join(layout, "_band")
-               .withColumn("_chunk", F.pmod(F.xxhash64("_pk"), F.col("_pc")))
+               .withColumn("_chunk", F.pmod(F.xxhash64("_pk"), F.col("_pc")).cast("int"))
                .select("_v", "_c", "_band", "_chunk",
                        F.explode(F.sequence(F.lit(0), F.col("_qs") - 1)).alias("_slice")))
     return (q.groupBy("_band", "_slice", "_chunk")
