@@ -117,7 +117,8 @@ def drop_recurring_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3
     joined = docs.join(recurring, F.coalesce(docs["doc_id"], F.lit(NO_ID)) == recurring["hit_doc"], "left").select(
         *[docs[c] for c in docs.columns], name)
 
-    text_at, n_columns = docs.columns.index("text"), len(docs.columns)
+    columns_out = list(docs.columns)
+    text_at, n_columns = columns_out.index("text"), len(columns_out)
 
     def clean(batches):
         for batch in batches:
@@ -134,7 +135,7 @@ def drop_recurring_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3
                 dropped.append(totals[-1] - len(lines))
             columns = batch.columns[:n_columns]
             columns[text_at] = pa.array(kept_texts, pa.binary()).cast(texts.type)
-            names = list(docs.columns)
+            names = list(columns_out)
             if counts:
                 columns += [pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())]
                 names += ["n_lines", "n_dropped"]
