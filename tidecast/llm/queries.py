@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.licenses import scan_licenses
 from tidecast.llm.lines import drop_recurring_lines
+from tidecast.llm.merge_dropout import encode_documents
 from tidecast.llm.near_duplicates import near_duplicate_classes
 from tidecast.llm.packing import pack
+from tidecast.llm.passages import drop_repeated_passages
 from tidecast.llm.personal_data import find_personal_data, learn_tagger
 from tidecast.llm.quality import judge_quality
+from tidecast.llm.storage import shared_folder
+from tidecast.llm.training_order import write_training_order
+from tidecast.llm.vectors import nearest_vectors
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,3 +68,27 @@ def line_deduplication(spark: SparkSession, location: str) -> DataFrame:
 def license_statements(spark: SparkSession, location: str) -> DataFrame:
     """Licence statements of each document."""
     return scan_licenses(_documents(spark, location)).drop("places")
+
+
+def passage_deduplication(spark: SparkSession, location: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of the rest."""
+    cut = drop_repeated_passages(_documents(spark, location).select("doc_id", "text"), counts=True)
+    return cut.select("doc_id", "n_words", "n_removed", _text_digest(F.col("text")).alias("kept_sha256"))
+
+
+def training_slots(spark: SparkSession, location: str) -> DataFrame:
+    """The slot, shard and byte offset of every packed sequence, written to the shared folder in training order."""
+    return write_training_order(_documents(spark, location), tokenizer_file("word_bpe_49k.json"),
+                                shared_folder(spark, "training-order"))
+
+
+def varied_segmentations(spark: SparkSession, location: str) -> DataFrame:
+    """Length and digest of one merge-dropout segmentation of each document, and whether it decodes to the text."""
+    coded = encode_documents(_documents(spark, location), tokenizer_file("piece_bpe_32k.model"), seed=1)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), "lossless")
+
+
+def vector_neighbours(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = spark.read.parquet(f"{location}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
