@@ -25,6 +25,7 @@ from tidecast.llm.words import mix, window_hashes, word_slices
 
 PHRASE = 5  # words
 NO_ID = -(1 << 63)  # stands for a null document id
+WHOLE = -1  # place that stands for all of a text
 
 
 def picked_phrases(hashes: np.ndarray, row: np.ndarray, window: int) -> np.ndarray:
@@ -122,18 +123,26 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, counts: bool = Fal
     """
     if counts:
         docs = docs.drop("n_words", "n_removed")
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
+    schema = docs.select("*", *[F.lit(0).cast("long").alias(c) for c in ("n_words", "n_removed") if counts]).schema
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+    texts = docs.select("doc_id", "text")
+    # a copy of a whole earlier text needs no search: all its runs start there
+    digests = texts.select("doc_id", F.md5("text").alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id").distinct()
+
     phrases = _phrases(texts, window)
     recurring = phrases.groupBy("phrase").agg(F.sum("times").alias("n")).where("n > 1").select("phrase")
-    places = phrases.select("phrase", "doc", "place").join(recurring, "phrase").groupBy("doc").agg(
-        F.collect_set("place").alias("places"))
-    runs = _recurring_runs(texts.join(places, "doc").select("doc", "text", "places"), window)
+    places = (phrases.select("phrase", F.col("doc").alias("doc_id"), "place").join(recurring, "phrase")
+                     .groupBy("doc_id").agg(F.collect_set("place").alias("places")).join(copies, "doc_id", "left_anti"))
+    runs = _recurring_runs(texts.join(places, "doc_id").select("doc_id", "text", "places"), window)
     order = Window.partitionBy("run", "gone").orderBy("doc", "place")
-    later = runs.withColumn("nth", F.rank().over(order)).where("gone or nth > 1")
+    later = runs.withColumn("nth", F.rank().over(order)).where("gone or nth > 1").select("doc", "place")
     name = free_name(docs, "repeated")
-    repeated = later.groupBy(F.col("doc").alias("repeated_doc")).agg(F.collect_set("place").alias(name))
-    joined = docs.join(repeated, F.coalesce(docs["doc_id"], F.lit(NO_ID)) == repeated["repeated_doc"], "left").select(
-        *[docs[c] for c in docs.columns], name)
+    repeated = later.unionByName(copies.select(F.col("doc_id").alias("doc"), F.lit(WHOLE).alias("place"))).groupBy(
+        F.col("doc").alias("repeated_doc")).agg(F.collect_set("place").alias(name))
+    joined = docs.join(repeated, docs["doc_id"] == repeated["repeated_doc"], "left").select(
+        *[F.nullif("doc_id", F.lit(NO_ID)).alias(c) if c == "doc_id" else docs[c] for c in docs.columns], name)
 
     names = list(docs.columns)
     text_at, n_columns = names.index("text"), len(names)
@@ -147,6 +156,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, counts: bool = Fal
                 if starts.is_valid:
                     cover = np.zeros(len(words) + 1, dtype=np.int64)
                     starts = starts.values.to_numpy()
+                    if (starts == WHOLE).any():
+                        starts = np.arange(max(len(words) - window + 1, 0))
                     starts = starts[starts <= len(words) - window]
                     cover[starts] += 1
                     cover[starts + window] -= 1
@@ -159,5 +170,4 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, counts: bool = Fal
                 columns += [pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names + ["n_words", "n_removed"] * counts)
 
-    schema = docs.select("*", *[F.lit(0).cast("long").alias(c) for c in ("n_words", "n_removed") if counts]).schema
     return joined.mapInArrow(cut, schema)
