@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+MARKS = b".,;:!?"
 CACHED_WORDS = 700_000  # before the words not seen lately are let go
 
 
@@ -29,21 +30,44 @@ class WordTokenizer:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.ids: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.folds = self._encode(["ABCDEFGHIJKLMNOPQRSTUVWXYZ"]) == self._encode(["abcdefghijklmnopqrstuvwxyz"])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of new words; marks at the end of letters are encoded apart, so that words differ less."""
+        parts = []
+        for word in words:
+            core = word.rstrip(MARKS)
+            text = core.decode()
+            if not text.isalnum():
+                core, text = word, word.decode()
+            elif self.folds:
+                text = text.lower() if text.isascii() else text
+            parts.append((text, word[len(core):].decode()))
+        new = list({part for pair in parts for part in pair}.difference(self.parts))
+        if len(self.parts) + len(new) > CACHED_WORDS:
+            self.parts = {}
+            new = list({part for pair in parts for part in pair})
+        self.parts.update(zip(new, (np.array(x, dtype=self.dtype).tobytes() for x in self._encode(new))))
+        return [self.parts[core] + self.parts[marks] for core, marks in parts]
+
     def _learn(self, words: set[bytes]) -> None:
         """Have the ids of all ``words`` in ``self.ids``."""
         new = words.difference(self.ids)
         if new and len(self.ids) + len(new) > CACHED_WORDS:
             self.older, self.ids, new = self.ids, {}, words
-        known = new.intersection(self.older)
-        self.ids.update((w, self.older[w]) for w in known)
-        new = list(new - known)
-        if new:
-            ids = self._encode([w.decode() for w in new])
-            self.ids.update(zip(new, (np.array(x, dtype=self.dtype).tobytes() for x in ids)))
+        unknown = []
+        for word in new:
+            known = self.older.get(word)
+            if known is None:
+                unknown.append(word)
+            else:
+                self.ids[word] = known
+        if unknown:
+            self.ids.update(zip(unknown, self._encode_words(unknown)))
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian bytes; a null text has none."""
