@@ -129,7 +129,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, counts: bool = Fal
     # a copy of a whole earlier text needs no search: all its runs start there
     digests = texts.select("doc_id", F.md5("text").alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id").distinct()
+    copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id")
 
     phrases = _phrases(texts, window)
     recurring = phrases.groupBy("phrase").agg(F.sum("times").alias("n")).where("n > 1").select("phrase")
