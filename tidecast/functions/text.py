@@ -49,9 +49,8 @@ def normalize_text(col: Column | str) -> Column:
 def remove_stopwords(col: Column | str, words: tuple[str, ...] = STOP_WORDS) -> Column:
     """Split on white space, drop stop words and empty pieces, join with single spaces."""
     c = F.col(col) if isinstance(col, str) else col
-    stop = F.array(*[F.lit(w) for w in words])
     pieces = F.split(c, r"\s+")
-    kept = F.filter(pieces, lambda w: (w != F.lit("")) & ~F.array_contains(stop, w))
+    kept = F.filter(pieces, lambda w: (w != F.lit("")) & ~w.isin(*words))
     return F.array_join(kept, " ")
 
 

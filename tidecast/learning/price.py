@@ -122,7 +122,7 @@ FIT_SCHEMA = T.StructType([
 
 
 def _fit_group(family: str, task: str):
-    def fit_one(pdf: pd.DataFrame, trial: int, params: dict) -> pd.DataFrame:
+    def fit_one(pdf: pd.DataFrame, trial: int, params: dict) -> list[tuple]:
         model_family = str(params.get("family", family)).lower()
         asset = int(pdf["asset_id"].iloc[0])
 
@@ -134,35 +134,28 @@ def _fit_group(family: str, task: str):
             return part, np.nan_to_num(X), part["y"].to_numpy(dtype=float)
 
         fit_rows, X, y = arrays("fit")
-        if len(X) == 0:
-            return pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
         val_rows, Xv, yv = arrays("validation")
         test_rows, Xt, _ = arrays("test")
-        result = networks.fit(model_family, task, X, y, Xv, yv, params, seed=int(params.get("seed", trial)))
-        frames = []
+        # too few windows to fit: the rows stay, without a prediction
+        result = networks.fit(model_family, task, X, y, Xv, yv, params,
+                              seed=int(params.get("seed", trial))) if len(X) else None
+        out = []
         for rows, Xr in ((val_rows, Xv), (test_rows, Xt)):
-            if len(rows):
-                frames.append(pd.DataFrame({
-                    "asset_id": asset, "trial": trial, "role": rows["role"].to_numpy(),
-                    "sample": rows["sample"].to_numpy(), "target_date": rows["target_date"].to_numpy(),
-                    "actual": rows["actual"].to_numpy(dtype=float), "y": rows["y"].to_numpy(dtype=float),
-                    "pred": networks.predict(result, task, Xr), "best_epoch": result.best_epoch,
-                    "model": None}))
-        weights = {k: v.tolist() for k, v in result.model.p.items()}
-        frames.append(pd.DataFrame([{
-            "asset_id": asset, "trial": trial, "role": "model", "sample": None, "target_date": None,
-            "actual": None, "y": None, "pred": None, "best_epoch": result.best_epoch,
-            "model": json.dumps({"family": model_family, "task": task, "params": params, "weights": weights,
-                                 "look_back": int(X.shape[1]), "n_features": int(X.shape[2]),
-                                 "history": result.history})}]))
-        return pd.concat(frames, ignore_index=True)
+            preds = networks.predict(result, task, Xr) if result and len(rows) else [None] * len(rows)
+            out += [(asset, trial, r.role, r.sample, r.target_date, r.actual, r.y, p,
+                     result.best_epoch if result else None, None) for r, p in zip(rows.itertuples(), preds)]
+        if result:
+            weights = {k: v.tolist() for k, v in result.model.p.items()}
+            out.append((asset, trial, "model", None, None, None, None, None, result.best_epoch, json.dumps({
+                "family": model_family, "task": task, "params": params, "weights": weights,
+                "look_back": int(X.shape[1]), "n_features": int(X.shape[2]), "history": result.history})))
+        return out
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         trials = json.loads(pdf["trials"].iloc[0])
         pdf = pdf.sort_values(["role", "sample"])
-        out = [fit_one(pdf, int(number), params) for number, params in trials]
-        return pd.concat(out, ignore_index=True) if out else \
-            pd.DataFrame(columns=[f.name for f in FIT_SCHEMA.fields])
+        out = [row for number, params in trials for row in fit_one(pdf, int(number), params)]
+        return pd.DataFrame(out, columns=[f.name for f in FIT_SCHEMA.fields])
     return run
 
 
@@ -224,6 +217,7 @@ def classification_outcomes(fits: DataFrame) -> DataFrame:
 
 def classification_scores(outcomes: DataFrame) -> DataFrame:
     by = ["asset_id", "trial"]
+    outcomes = outcomes.where(F.col("predicted").isNotNull())
     val = E.binary_metrics(outcomes.where(F.col("role") == "validation"), by) \
         .select(*by, F.col("accuracy").alias("val_accuracy"))
     test = E.binary_metrics(outcomes.where(F.col("role") == "test"), by).drop("n")
@@ -231,10 +225,13 @@ def classification_scores(outcomes: DataFrame) -> DataFrame:
 
 
 def mark_best(scores: DataFrame, column: str, lowest: bool) -> DataFrame:
-    """best is true on one row per asset and study: the best ``column``, ties to the smaller trial."""
+    """best is true on one row per asset and study: the best ``column``, ties to the smaller trial.
+
+    Where no trial of an asset could be scored, the smallest trial is marked.
+    """
     order = F.col(column).asc_nulls_last() if lowest else F.col(column).desc_nulls_last()
     w = Window.partitionBy("asset_id", "study").orderBy(order, F.col("trial"))
-    return scores.withColumn("best", (F.row_number().over(w) == 1) & F.col(column).isNotNull())
+    return scores.withColumn("best", (F.row_number().over(w) == 1))
 
 
 def all_asset_trials(rows: DataFrame, n_trials: int) -> DataFrame:

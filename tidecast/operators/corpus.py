@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,24 +45,27 @@ def fit_vocabulary(docs: DataFrame, text: str = "clean_text", position: str = "p
     return ranked.select("word", "word_id", "n")
 
 
-def encode_tokens(docs: DataFrame, vocabulary: DataFrame, key: str = "news_url",
-                  text: str = "clean_text", maxlen: int = SEQUENCE_LENGTH) -> DataFrame:
+def encode_tokens(docs: DataFrame, vocabulary: DataFrame, text: str = "clean_text", maxlen: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add ``n_known`` and ``tokens``: known word ids in order, last ``maxlen`` kept or zero-padded.
 
-    Tokens meet the vocabulary in a broadcast hash join (the vocabulary is
-    capped at NUM_WORDS - 1 rows) and are gathered back per document in
-    token order. Documents without known words keep an empty id list.
+    The vocabulary, at most NUM_WORDS - 1 words, goes to every task, which
+    looks up whole batches of words: nothing is shuffled. Documents without
+    known words get an empty id list before padding.
     """
-    vocab = F.broadcast(vocabulary.select(F.col("word").alias("_word"), F.col("word_id").alias("_id")))
-    tokens = docs.select(key, F.posexplode(tokenize(text)).alias("_pos", "_word"))
-    known = tokens.join(vocab, "_word").groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_id"))).alias("_pairs"))
-    ids = F.coalesce(F.transform("_pairs", lambda p: p["_id"]), F.array().cast("array<int>"))
-    return (docs.join(known, key, "left")
-                .withColumn("_ids", ids)
+    rows = vocabulary.select("word", "word_id").collect()
+    words, word_ids = pa.array([r.word for r in rows], pa.string()), pa.array([r.word_id for r in rows], pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def known_ids(texts: pa.Array) -> pa.Array:
+        found = pc.index_in(texts.flatten(), value_set=words)
+        row = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy()
+        ends = np.cumsum(np.bincount(row, minlength=len(texts))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), word_ids.take(found.drop_null()))
+
+    return (docs.withColumn("_ids", known_ids(tokenize(text)))
                 .withColumn("n_known", F.size("_ids").cast("int"))
                 .withColumn("tokens", pad_sequence("_ids", maxlen))
-                .drop("_ids", "_pairs"))
+                .drop("_ids"))
 
 
 def shuffled_split(df: DataFrame, key: str = "news_url", test: float = TEST_FRACTION, seed: int = 1,

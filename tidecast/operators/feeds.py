@@ -143,17 +143,13 @@ def backfill_merge(base: DataFrame, patch: DataFrame,
 
     Nulls match nulls. A tuple held m times in base and n times in patch
     appears m*n times when both are positive, otherwise m or n times, which
-    is what an outer merge on every column yields. Each side is counted per
-    tuple first, so the join is one-to-one and the repeats are produced by
-    ``explode`` instead of a many-to-many join.
+    is what an outer merge on every column yields. Both sides are counted in
+    one grouped pass and the repeats produced by ``explode``, so there is no
+    many-to-many join.
     """
     names = list(cols)
-    b = base.groupBy(*names).agg(F.count(F.lit(1)).alias("_m")).alias("b")
-    p = patch.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).alias("p")
-    cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"p.{c}")) for c in names]
-    joined = b.join(p, cond, "full")
-    merged = joined.select(
-        *[F.coalesce(F.col(f"b.{c}"), F.col(f"p.{c}")).alias(c) for c in names],
-        (F.coalesce(F.col("b._m"), F.lit(1)) * F.coalesce(F.col("p._n"), F.lit(1))).alias("_times"))
+    both = base.select(*names, F.lit(True).alias("_base")).unionByName(patch.select(*names, F.lit(False).alias("_base")))
+    merged = both.groupBy(*names).agg(
+        (F.greatest(F.count_if("_base"), F.lit(1)) * F.greatest(F.count_if(~F.col("_base")), F.lit(1))).alias("_times"))
     return merged.select(*names, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_k")) \
                  .drop("_k")

@@ -58,8 +58,9 @@ def dedupe_articles(records: DataFrame, keys: Sequence[str] = ("ticker", "news_u
 
 
 def split_article_records(pages: DataFrame, types: Sequence[str] = ("Article",)) -> tuple[DataFrame, DataFrame]:
-    """Article records of the listed types, split into (valid, quarantined) by date."""
-    records = with_news_time(flatten_news(pages)).where(F.col("type").isin(*types))
+    """Article records of the listed types, split into (valid, quarantined) by date; ``raw_date`` is the date as delivered."""
+    flat = flatten_news(pages).where(F.col("type").isin(*types))
+    records = with_news_time(flat.withColumn("raw_date", F.col("date")))
     return records.where(F.col("datetime").isNotNull()), records.where(F.col("datetime").isNull())
 
 
@@ -113,12 +114,13 @@ def page_audit(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_pages"),
         F.sum("_fetches").alias("fetches"),
         F.count_if(F.col("_empty")).alias("empty_pages"),
-        F.count_if(F.col("page").between(1, F.col("_reported"))).alias("_in_range"),
+        F.collect_list("page").alias("_pages"),
         F.sum("_records").alias("records"))
-    # pages beyond the largest reported count are fetched but not "missing"
+    # a range's page count can change between fetches: the largest holds for all its pages
+    in_range = F.size(F.filter("_pages", lambda p: p.between(1, F.col("reported_pages"))))
     return out.select(*rng, "reported_pages", "distinct_pages", "fetches", "empty_pages",
                       (F.greatest(F.col("reported_pages"), F.lit(0)).cast("long")
-                       - F.col("_in_range")).alias("missing_pages"),
+                       - in_range).alias("missing_pages"),
                       F.col("records").cast("long").alias("records"))
 
 

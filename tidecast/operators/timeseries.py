@@ -10,12 +10,11 @@ readings fed it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def column_name(metric: str) -> str:
@@ -98,29 +97,39 @@ def price_change(df: DataFrame, keys: Sequence[str], price: str = "market_price"
               .withColumn("change", F.try_divide(F.col(price), F.col("prev_price")) - F.lit(1.0)))
 
 
+DECAY_BLOCK = 500  # rows
+DECAY_END = 1e-12  # weights below this are left out
+
+
 def exponential_average(df: DataFrame, keys: Sequence[str], col: str, spans: Sequence[int],
                         order: str = "date", prefix: str = "ema") -> DataFrame:
-    """Adjusted exponentially weighted means: sum r^k x[t-k] / sum r^k, r = 1 - 2/(span+1).
+    """Adjusted exponentially weighted means: sum r^k x[t-k] / sum r^k, r = 1 - 2/(span+1), for non-null ``col``.
 
-    The recursion runs per series in one pandas group. A series is one row
-    per day, so a group is bounded by its calendar length, however hot the
-    asset; the weighted sum is the exact adjusted form.
+    Each series is cut into blocks of rows. Within a block one running sum of
+    values over falling weights gives the weighted sum; the totals of earlier
+    blocks are added with their decay until it no longer counts.
     """
     keys = list(keys)
-    out_fields = [T.StructField(f"{prefix}{s}", T.DoubleType()) for s in spans]
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType(key_fields + [df.schema[order]] + out_fields)
-    spans = list(spans)
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        res = pdf[keys + [order]].copy()
-        x = pdf[col].astype("float64")
-        for s in spans:
-            res[f"{prefix}{s}"] = x.ewm(span=s, adjust=True).mean().to_numpy()
-        return res
-
-    return df.select(*keys, order, col).groupBy(*keys).applyInPandas(per_series, schema)
+    number = F.row_number().over(series_window(keys, order)) - 1
+    rows = df.select(*keys, order, F.col(col).cast("double").alias("_x"), number.alias("_n")) \
+             .withColumn("_block", F.floor(F.col("_n") / DECAY_BLOCK)).withColumn("_at", F.col("_n") % DECAY_BLOCK)
+    block = Window.partitionBy(*keys, "_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    sums, means = {}, {}
+    for span in spans:
+        r = 1.0 - 2.0 / (span + 1)
+        if span < 3:
+            raise ValueError("spans start at 3: weights of shorter ones leave the range of a double")
+        fall = lambda n: F.pow(F.lit(r), n)
+        sums[f"_s{span}"] = F.sum(F.col("_x") * fall(-F.col("_at"))).over(block) * fall(F.col("_at"))
+        reach = math.ceil(math.log(DECAY_END) / (DECAY_BLOCK * math.log(r)))
+        total = F.when(F.col("_at") == DECAY_BLOCK - 1, F.col(f"_s{span}"))
+        value = F.col(f"_s{span}")
+        for back in range(1, reach + 1):
+            earlier = F.coalesce(F.sum(total).over(blocks.rangeBetween(-back, -back)), F.lit(0.0))
+            value += earlier * fall(F.col("_at") + 1 + DECAY_BLOCK * (back - 1))
+        means[f"{prefix}{span}"] = value * (1 - r) / (1 - fall(F.col("_n") + 1))
+    return rows.withColumns(sums).select(*keys, order, *[c.alias(n) for n, c in means.items()])
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], n: int = 5, order: str = "date",

@@ -29,14 +29,31 @@ def _code_version() -> str:
 CODE_VERSION = _code_version()
 
 
+def inputs_fingerprint(spark: SparkSession, location: str) -> str:
+    """A digest of the names, sizes and times of all files under ``location``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().toUri().getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 class Context:
-    """Raw tables at ``location`` plus the stage store derived from them."""
+    """Raw tables at ``location`` plus the stage store derived from them.
+
+    Stage tables are kept per state of the input files, so no job reads a stage
+    that was built before its inputs changed. ``lasting_path`` is for tables
+    that are carried on from one delivery to the next.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
         self.tables = Tables(spark, self.location)
-        self.store = f"{store_root(spark, self.location)}/{CODE_VERSION}"
+        self.lasting = f"{store_root(spark, self.location)}/{CODE_VERSION}"
+        self.store = f"{self.lasting}/{inputs_fingerprint(spark, self.location)}"
         self._metrics: list[str] | None = None
 
     def metrics(self) -> list[str]:
@@ -58,6 +75,9 @@ class Context:
     def path(self, name: str) -> str:
         return f"{self.store}/{name}"
 
+    def lasting_path(self, name: str) -> str:
+        return f"{self.lasting}/{name}"
+
     def cached(self, name: str, build: Callable[[], DataFrame], refresh: bool = False,
                partition_by: list[str] | None = None) -> DataFrame:
         """The stage table ``name``, built and written when absent or on ``refresh``."""

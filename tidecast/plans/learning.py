@@ -33,8 +33,8 @@ def _search(ctx: Context, task: str, family: str, with_sentiment: bool, trials:
         fits = ctx.write(f"fits/study={study}/look_back={look_back}", fitted)
         models = fits.where(F.col("role") == "model").select("asset_id", "trial", "model")
         models.write.mode("append").parquet(ctx.path(f"price_models/study={study}"))
+        stats.write.mode("append").parquet(ctx.path(f"scaler/study={study}"))
         if task == "regression":
-            stats.write.mode("append").parquet(ctx.path(f"scaler/study={study}"))
             part = LP.regression_outcomes(fits, stats)
         else:
             part = LP.classification_outcomes(fits)
@@ -83,7 +83,7 @@ def _optimize(spark: SparkSession, location: str, task: str, family: str, with_s
 
 def price_regression_optimize(spark: SparkSession, location: str, family: str = "LSTM",
                               with_sentiment: bool = True, n_trials: int = 2, predictions: int = 5,
-                              look_back: int | None = 5, seed: int = 1) -> DataFrame:
+                              look_back: int | None = None, seed: int = 1) -> DataFrame:
     """Search network parameters per asset for the price forecast; trials ranked by validation MAPE."""
     return _optimize(spark, location, "regression", family, with_sentiment, n_trials, predictions,
                      look_back, seed)
@@ -91,7 +91,7 @@ def price_regression_optimize(spark: SparkSession, location: str, family: str =
 
 def price_classification_optimize(spark: SparkSession, location: str, family: str = "LSTM",
                                   with_sentiment: bool = True, n_trials: int = 2, predictions: int = 15,
-                                  look_back: int | None = 5, seed: int = 1) -> DataFrame:
+                                  look_back: int | None = None, seed: int = 1) -> DataFrame:
     """Search network parameters per asset for the next-day direction; ranked by validation accuracy."""
     return _optimize(spark, location, "classification", family, with_sentiment, n_trials, predictions,
                      look_back, seed)

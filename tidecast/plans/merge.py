@@ -62,12 +62,15 @@ class FeedMerge:
     def run(self, readings: DataFrame, batch_days: int | None = None) -> DataFrame:
         """Apply every pending day of ``readings`` in day order, ``batch_days`` days per batch.
 
+        The last committed day is applied again, for rows that were delivered
+        later on that day; merging a row twice changes nothing.
+
         ``None`` applies the whole backlog as one batch; the result is the
         same for any batch size.
         """
         _, through = self.last_commit()
         day = utc_day("loaded_at")
-        pending = readings if through is None else readings.where(day > F.lit(through))
+        pending = readings if through is None else readings.where(day >= F.lit(through))
         span = pending.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
         if span.lo is not None:
             step = (span.hi - span.lo).days + 1 if batch_days is None else batch_days
@@ -85,7 +88,7 @@ class FeedMerge:
 def feed_upsert_latest(spark: SparkSession, location: str, batch_days: int | None = None) -> DataFrame:
     """The current readings: every feed batch merged so later corrections win."""
     ctx = context(spark, location)
-    merge = FeedMerge(spark, ctx.path("current_readings"), ctx.metrics())
+    merge = FeedMerge(spark, ctx.lasting_path("current_readings"), ctx.metrics())
     return merge.run(ctx.tables.feed_readings, batch_days)
 
 

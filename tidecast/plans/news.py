@@ -209,15 +209,22 @@ def enriched_articles(ctx: Context) -> tuple[DataFrame, DataFrame]:
 def article_enrich(spark: SparkSession, location: str) -> DataFrame:
     """The article table with each downloaded page's title, body text and extractive summary.
 
-    Articles whose page was never downloaded, or whose page yields no body,
-    are left out; the links that failed to parse are written as rejects.
+    Every article stays. ``page_status`` says what became of its page:
+    ``extracted``, ``no body`` (also written as rejects), ``failed`` (no attempt
+    brought a page) or ``not downloaded``; the page's columns are null but for
+    the first.
     """
+    from tidecast.operators.html import fetch_status
     ctx = context(spark, location)
     full, rejects = enriched_articles(ctx)
     ctx.write("enrich_rejects", rejects)
-    enriched = article_table(ctx).join(full.drop("n_sentences"), "news_url")
-    return ctx.write("articles_enriched", enriched.select(*N.ARTICLE_COLUMNS, "article_title",
-                                                          "article_text", "article_summary"))
+    tried = fetch_status(ctx.tables.article_html).select(F.col("url").alias("news_url"), "has_html")
+    pages = tried.join(full.drop("n_sentences"), "news_url", "left")
+    status = (F.when(F.col("has_html").isNull(), "not downloaded").when(~F.col("has_html"), "failed")
+               .when(F.col("article_text").isNull(), "no body").otherwise("extracted"))
+    enriched = article_table(ctx).join(pages, "news_url", "left").withColumn("page_status", status)
+    return ctx.write("articles_enriched", enriched.select(*N.ARTICLE_COLUMNS, "article_title", "article_text",
+                                                          "article_summary", "page_status"))
 
 
 def summarize_articles(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
@@ -290,13 +297,13 @@ WITH pp AS (
   SELECT batch, ticker, range_from, range_to, page, count(*) AS f, max(total_pages) AS rep,
          bool_and(coalesce(len(data) = 0, true)) AS empty, sum(coalesce(len(data), 0)) AS recs
   FROM news_pages GROUP BY ALL
-)
+), t AS (SELECT *, max(rep) OVER (PARTITION BY batch, ticker, range_from, range_to) AS top FROM pp)
 SELECT batch, ticker, range_from, range_to,
        max(rep) AS reported_pages, count(*) AS distinct_pages, sum(f) AS fetches,
        count(*) FILTER (WHERE empty) AS empty_pages,
-       greatest(max(rep), 0) - count(*) FILTER (WHERE page BETWEEN 1 AND rep) AS missing_pages,
+       greatest(max(top), 0) - count(*) FILTER (WHERE page BETWEEN 1 AND top) AS missing_pages,
        sum(recs) AS records
-FROM pp GROUP BY batch, ticker, range_from, range_to
+FROM t GROUP BY batch, ticker, range_from, range_to
 """
 
 NEWS_ARTICLE_COUNTS_SQL = f"""

@@ -17,8 +17,9 @@ from tidecast.operators.neighbours import nearmiss_undersample
 from tidecast.operators.ordering import global_position
 from tidecast.plans.context import CODE_VERSION, Context, context
 from tidecast.plans.modelling import with_ticker
-from tidecast.plans.news import article_table, token_table, vocabulary_table
+from tidecast.plans.news import article_table, corpus_split_table, token_table, vocabulary_table
 from tidecast.plans.price import processed_daily_table
+from tidecast.sources.store import read_stored
 
 VALIDATION_FRACTION = 0.2
 SEED = 1
@@ -98,20 +99,19 @@ def sentiment_optimize(spark: SparkSession, location: str, n_trials: int = 2, se
 def final_model(ctx: Context) -> PipelineModel:
     """The saved final classifier; a default one is fitted and saved when none exists yet."""
     path = ctx.path("sentiment_models/final")
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if read_stored(ctx.spark, f"{path}_vocabulary") is None:  # written last, when a model is saved
         rows = ctx.write("sentiment_rows", training_rows(ctx))
         model, _ = _fit(ctx, rows, dict(LS.DEFAULT_SENTIMENT_PARAMS))
         _save(ctx, model, "final")
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def sentiment_predict(spark: SparkSession, location: str) -> DataFrame:
     """Score the later articles with the saved model and join the daily mean class to the prices."""
     ctx = context(spark, location)
     model = final_model(ctx)
-    later = token_table(ctx).where(F.col("part") == "predict")
+    vocabulary = read_stored(spark, ctx.path("sentiment_models/final_vocabulary"))
+    later = C.encode_tokens(corpus_split_table(ctx).where(F.col("part") == "predict"), vocabulary)
     classes = LS.score(model, later).select("news_url", F.col("predicted").alias("cls"))
     arts = article_table(ctx).select("ticker", "news_url", "date")
     daily = arts.join(classes, "news_url").groupBy("ticker", "date").agg(
