@@ -8,7 +8,7 @@ the probability of the bags' weighted Jaccard similarity. Bands of registers
 bring similar texts into one bucket, and exact bags confirm each link.
 
 Exact copies are folded into one text first, and the texts of a bucket are
-linked to its smallest id rather than to each other, so a large group of copies
+compared with its centre rather than with each other, so a large group of copies
 costs as many rows as it has members.
 """
 
@@ -136,13 +136,25 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame
                  .mapInArrow(overlap, "rep long, centre long"))
 
 
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Bucket members with their bucket's centre, for buckets of two or more.
+
+    The centre is the text with most company in all its buckets: among copies
+    of one text that were edited apart, that is the text they stem from.
+    """
+    centres = members.groupBy("band", "hash").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("company", (-F.col("rep")).alias("minus"))).alias("best")).where("n > 1")
+    return members.join(centres.select("band", "hash", (-F.col("best.minus")).alias("centre")), ["band", "hash"])
+
+
 def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id``: the smallest id among the texts it is linked to, itself included.
 
     Texts are linked if their bags of ``shingle``-word runs have a weighted
     Jaccard similarity of at least ``similarity``; classes are chains of links.
-    In each bucket all texts are compared with the smallest id, those not linked
-    to it with the smallest of the rest, and so on until none is left.
+    In each bucket all texts are compared with its centre. Those that no chain of
+    links joins to it form a smaller bucket with a centre of their own, and so
+    on until none is left.
 
     A text of fewer words than a shingle is one shingle. Texts without words,
     null ones included, are copies of each other only if equal. Rows of the same
@@ -155,24 +167,26 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float
     reps = signed.join(copies, "digest").where(F.col("doc_id") == F.col("rep")).select("rep", "bands").dropDuplicates(["rep"])
 
     buckets = reps.select("rep", F.posexplode("bands").alias("band", "hash"))
-    shared = buckets.groupBy("band", "hash").agg(F.min("rep").alias("centre"), F.max("rep").alias("last")).where("centre < last")
-    left = stored(buckets.join(shared.drop("last"), ["band", "hash"]), "buckets")
+    sizes = buckets.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(buckets.join(sizes, ["band", "hash"]), "buckets")
+    company = shared.groupBy("rep").agg(F.sum("n").alias("company"))
+    left = stored(_with_centres(shared.drop("n").join(company, "rep")), "buckets")
     texts = left.select(F.col("rep").alias("doc_id")).distinct()
     bags = stored(_bags(docs.join(texts, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle), "bags")
 
-    links = None
+    links = classes = None
     while not left.isEmpty():
-        pairs = left.where("rep > centre").select("rep", "centre").distinct()
-        found = stored(_verified(pairs, bags, similarity), "links")
+        found = stored(_verified(left.where("rep != centre").select("rep", "centre").distinct(), bags, similarity), "links")
         links = found if links is None else links.unionByName(found)
-        rest = left.where("rep > centre").join(found, ["rep", "centre"], "left_anti").select("rep", "band", "hash")
-        again = rest.groupBy("band", "hash").agg(F.min("rep").alias("centre"), F.max("rep").alias("last")).where("centre < last")
-        left = stored(rest.join(again.drop("last"), ["band", "hash"]), "buckets")
+        classes = connected_components(links)
+        of = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class"))
+        apart = F.coalesce("rep_class", "rep") != F.coalesce("centre_class", "centre")
+        rest = left.join(of("rep"), "rep", "left").join(of("centre"), "centre", "left").where(apart)
+        left = stored(_with_centres(rest.select("rep", "company", "band", "hash")), "buckets")
 
-    if links is None:
+    if classes is None:
         return members.select("doc_id", F.col("rep").alias("class_id")).distinct()
-    classes = connected_components(links).withColumnRenamed("node", "rep")
-    return members.join(classes, "rep", "left").groupBy("doc_id").agg(
+    return members.join(classes.withColumnRenamed("node", "rep"), "rep", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "rep")).alias("class_id"))
 
 
