@@ -8,7 +8,7 @@ the probability of the bags' weighted Jaccard similarity. Bands of registers
 bring similar texts into one bucket, and exact bags confirm each link.
 
 Exact copies are folded into one text first, and the texts of a bucket are
-compared with its centre rather than with each other, so a large group of copies
+compared with its centres rather than all with each other, so a large group of copies
 costs as many rows as it has members.
 """
 
@@ -17,13 +17,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.components import connected_components
 from tidecast.llm.storage import free_name, stored
 from tidecast.llm.words import Words, mix, window_hashes, word_slices
 
+CENTRES = 64  # texts with which those left in a bucket are compared at a time; changes the speed, not the result
 BANDS, BAND_SIZE = 26, 5  # two texts of similarity 0.8 miss each other once in 30,000 times
 
 
@@ -136,15 +137,16 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame
                  .mapInArrow(overlap, "rep long, centre long"))
 
 
-def _with_centres(members: DataFrame) -> DataFrame:
-    """Bucket members with their bucket's centre, for buckets of two or more.
+def _with_centres(members: DataFrame, most: int) -> DataFrame:
+    """Bucket members with each of their bucket's centres, for buckets of two or more.
 
-    The centre is the text with most company in all its buckets: among copies
-    of one text that were edited apart, that is the text they stem from.
+    Centres are the texts with most company in all their buckets: among copies
+    of one text that were edited apart, the text they stem from comes first.
     """
-    centres = members.groupBy("band", "hash").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct("company", (-F.col("rep")).alias("minus"))).alias("best")).where("n > 1")
-    return members.join(centres.select("band", "hash", (-F.col("best.minus")).alias("centre")), ["band", "hash"])
+    order = Window.partitionBy("band", "hash").orderBy(F.desc("company"), "rep")
+    centres = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= most)
+    several = centres.groupBy("band", "hash").agg(F.max("nth").alias("n")).where("n > 1")
+    return members.join(centres.join(several, ["band", "hash"]).select("band", "hash", F.col("rep").alias("centre")), ["band", "hash"])
 
 
 def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -152,9 +154,9 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float
 
     Texts are linked if their bags of ``shingle``-word runs have a weighted
     Jaccard similarity of at least ``similarity``; classes are chains of links.
-    In each bucket all texts are compared with its centre. Those that no chain of
-    links joins to it form a smaller bucket with a centre of their own, and so
-    on until none is left.
+    In each bucket all texts are compared with its centres. Those that no chain of
+    links joins to one form a smaller bucket with centres of their own, and so on
+    until none is left.
 
     A text of fewer words than a shingle is one shingle. Texts without words,
     null ones included, are copies of each other only if equal. Rows of the same
@@ -170,7 +172,7 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float
     sizes = buckets.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(buckets.join(sizes, ["band", "hash"]), "buckets")
     company = shared.groupBy("rep").agg(F.sum("n").alias("company"))
-    left = stored(_with_centres(shared.drop("n").join(company, "rep")), "buckets")
+    left = stored(_with_centres(shared.drop("n").join(company, "rep"), 2), "buckets")
     texts = left.select(F.col("rep").alias("doc_id")).distinct()
     bags = stored(_bags(docs.join(texts, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle), "bags")
 
@@ -181,8 +183,9 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float
         classes = connected_components(links)
         of = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class"))
         apart = F.coalesce("rep_class", "rep") != F.coalesce("centre_class", "centre")
-        rest = left.join(of("rep"), "rep", "left").join(of("centre"), "centre", "left").where(apart)
-        left = stored(_with_centres(rest.select("rep", "company", "band", "hash")), "buckets")
+        rest = (left.join(of("rep"), "rep", "left").join(of("centre"), "centre", "left")
+                    .groupBy("rep", "company", "band", "hash").agg(F.bool_and(apart).alias("apart")).where("apart").drop("apart"))
+        left = stored(_with_centres(rest, CENTRES), "buckets")
 
     if classes is None:
         return members.select("doc_id", F.col("rep").alias("class_id")).distinct()
