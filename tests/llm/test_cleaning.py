@@ -117,6 +117,34 @@ def test_signatures_estimate_weighted_jaccard():
         assert abs(exact - (points[a] == points[b]).mean()) < 0.035
 
 
+def edited_apart(n, seed):
+    """Made-up texts that drift from one base, so that many pairs lie just above or below the limit."""
+    rng = np.random.default_rng(seed)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for i in range(n):
+        words = list(base if i % 3 else texts[rng.integers(len(texts))].split() if texts else base)
+        for at in rng.integers(0, len(words), rng.integers(1, 6)):
+            words[at] = f"x{rng.integers(10**9)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_links_between_edited_copies_are_all_found(spark, monkeypatch):
+    texts = edited_apart(150, 5)
+    bags = [Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total() and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert 1 < len(set(label)) < len(texts)
+    for cell in (near_duplicates.CELL_BYTES, 20_000):  # whole buckets, then buckets dealt into several blocks
+        monkeypatch.setattr(near_duplicates, "CELL_BYTES", cell)
+        got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(make(spark, texts)).collect()}
+        assert [got[i] for i in range(len(texts))] == label
+
+
 def test_near_duplicates_form_classes(spark):
     edit = lambda text, at: " ".join("new" if i == at else w for i, w in enumerate(text.split(" ")))
     base = [prose(i, 200, 5000) for i in range(20)]

@@ -7,9 +7,10 @@ The smallest point in each register is the signature. Two registers agree with
 the probability of the bags' weighted Jaccard similarity. Bands of registers
 bring similar texts into one bucket, and exact bags confirm each link.
 
-Exact copies are folded into one text first, and the texts of a bucket are
-compared with its centres rather than all with each other, so a large group of copies
-costs as many rows as it has members.
+Exact copies are folded into one text first. Then the texts of a bucket are
+compared with its two centres, so a large group of copies costs as many rows as
+it has members. Buckets in which more than one class is left are compared in
+full, but for pairs that a class already joins, in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from tidecast.llm.components import connected_components
 from tidecast.llm.storage import free_name, stored
 from tidecast.llm.words import Words, mix, window_hashes, word_slices
 
-CENTRES = 64  # texts with which those left in a bucket are compared at a time; changes the speed, not the result
+CENTRES = 2  # texts of a bucket with which all of it is compared at first
+CELL_BYTES = 4 << 20  # shingles of the texts that one task compares with each other
 BANDS, BAND_SIZE = 26, 5  # two texts of similarity 0.8 miss each other once in 30,000 times
 
 
@@ -99,19 +101,21 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _bags(docs: DataFrame, size: int) -> DataFrame:
-    """Each text's shingle hashes and counts as bytes."""
+    """Each text's shingle hashes and counts as bytes, and its number of bytes with repeats."""
     def pack(batches):
         for batch in batches:
-            bags, counts = [], []
+            bags, counts, sizes = [], [], []
             for words in word_slices(batch.column(1)):
                 rows, shingles, n = shingle_bags(words, size)
                 cuts = np.searchsorted(rows, np.arange(1, words.last - words.first))
                 bags += [x.tobytes() for x in np.split(shingles, cuts)]
                 counts += [x.astype(np.int32).tobytes() for x in np.split(n, cuts)]
+                sizes.append(8 * np.bincount(rows, n, words.last - words.first).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(bags, pa.binary()), pa.array(counts, pa.binary())], ["id", "bag", "counts"])
+                [batch.column(0), pa.array(bags, pa.binary()), pa.array(counts, pa.binary()),
+                 pa.array(np.concatenate(sizes) if sizes else [], pa.int64())], ["id", "bag", "counts", "bytes"])
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "id long, bag binary, counts binary")
+    return docs.select("doc_id", "text").mapInArrow(pack, "id long, bag binary, counts binary, bytes long")
 
 
 def weighted_jaccard(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray) -> float:
@@ -137,16 +141,99 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame
                  .mapInArrow(overlap, "rep long, centre long"))
 
 
-def _with_centres(members: DataFrame, most: int) -> DataFrame:
-    """Bucket members with each of their bucket's centres, for buckets of two or more.
+def _centre_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of a bucket's members and its centres.
 
     Centres are the texts with most company in all their buckets: among copies
     of one text that were edited apart, the text they stem from comes first.
     """
     order = Window.partitionBy("band", "hash").orderBy(F.desc("company"), "rep")
-    centres = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= most)
-    several = centres.groupBy("band", "hash").agg(F.max("nth").alias("n")).where("n > 1")
-    return members.join(centres.join(several, ["band", "hash"]).select("band", "hash", F.col("rep").alias("centre")), ["band", "hash"])
+    centres = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= CENTRES)
+    pairs = members.select("band", "hash", F.col("rep").alias("other")).join(
+        centres.select("band", "hash", F.col("rep").alias("centre")), ["band", "hash"]).where("other != centre")
+    return pairs.select(F.least("other", "centre").alias("rep"), F.greatest("other", "centre").alias("centre")).distinct()
+
+
+def joining_pairs(bags: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, blocks: np.ndarray,
+                  similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar bags that join all classes which such pairs connect.
+
+    A bag is its shingles and their counts. If there are two blocks, only pairs
+    across them count.
+    """
+    sizes = np.array([int(n.sum()) for _, n in bags])
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    shingles = np.concatenate([np.repeat(x, n) for x, n in bags])
+    # the second occurrence of a shingle is an item of its own, and so on: shared items then add up to the smaller counts
+    nth = np.concatenate([np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) for _, n in bags])
+    _, item = np.unique(mix(shingles ^ mix(nth)), return_inverse=True)
+    order = np.argsort(item, kind="stable")
+    holders, per_item = owner[order], np.bincount(item)
+    first = np.cumsum(per_item) - per_item
+    begins = np.cumsum(sizes) - sizes
+
+    _, label = np.unique(classes, return_inverse=True)
+    across, found = blocks.min() != blocks.max(), []
+    for x in np.flatnonzero(blocks == blocks.min()):
+        open_to = (label != label[x]) & ((blocks != blocks[x]) if across else True)
+        if not open_to.any():
+            continue
+        items = item[begins[x]:begins[x] + sizes[x]]
+        n = per_item[items]
+        at = np.repeat(first[items] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        shared = np.bincount(holders[at], minlength=len(bags))
+        for y in np.flatnonzero(open_to & (shared >= similarity * (sizes + sizes[x] - shared)) & (shared > 0)):
+            if label[y] != label[x]:
+                found.append((int(x), int(y)))
+                label[label == label[y]] = label[x]
+    return found
+
+
+def _links_between_classes(members: DataFrame, classes: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts of one bucket that ``classes`` keeps apart.
+
+    The largest class of a bucket needs no comparison within itself. A bucket
+    whose shingles exceed a cell is dealt into blocks, and each pair of blocks
+    is a cell. Buckets of the same members are compared once.
+    """
+    rows = (members.join(classes.withColumnRenamed("node", "rep"), "rep", "left")
+                   .join(bags.select(F.col("id").alias("rep"), "bytes"), "rep")
+                   .select("band", "hash", "rep", "bytes", F.coalesce("component", "rep").alias("class")))
+    rows = stored(rows, "bucket-classes")
+    parts = rows.groupBy("band", "hash", "class").agg(
+        F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("rep")).alias("a"), F.bit_xor(F.xxhash64("rep", "rep")).alias("b"))
+    cells = lambda size: F.ceil(size / CELL_BYTES)
+    mixed = (parts.groupBy("band", "hash").agg(
+                      F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("all"), F.max(F.struct("bytes", "class")).alias("main"),
+                      F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+                  .where("n > 1").groupBy("a", "b").agg(F.min(F.struct("band", "hash", "all", "main")).alias("m")).select("m.*"))
+    split = F.col("all") > CELL_BYTES
+    mixed = mixed.select(
+        "band", "hash", F.when(split, F.col("main.class")).alias("main"),
+        F.when(split, F.greatest(cells(F.col("all") - F.col("main.bytes")), F.lit(1))).otherwise(1).alias("rest_blocks"),
+        F.when(split, cells(F.col("main.bytes"))).otherwise(0).alias("main_blocks"))
+
+    in_main = F.col("class").eqNullSafe(F.col("main"))
+    spread = lambda n: F.pmod(F.xxhash64("rep"), F.greatest(n, F.lit(1)))
+    dealt = (rows.join(mixed, ["band", "hash"])
+                 .withColumn("block", F.when(in_main, F.col("rest_blocks") + spread(F.col("main_blocks"))).otherwise(spread(F.col("rest_blocks"))))
+                 .withColumn("other", F.explode(F.sequence(
+                     F.lit(0).cast("long"), F.when(in_main, F.col("rest_blocks")).otherwise(F.col("rest_blocks") + F.col("main_blocks")) - 1)))
+                 .select("band", "hash", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "block", "rep", "class"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, sides = table["rep"].to_numpy(), table["block"].to_numpy()
+        found = []
+        if table["low"][0] == table["high"][0] or sides.min() != sides.max():
+            both = zip(table["bag"].to_pylist(), table["counts"].to_pylist())
+            found = joining_pairs([(np.frombuffer(b, np.uint64), np.frombuffer(n, np.int32)) for b, n in both],
+                                  table["class"].to_numpy(), sides, similarity)
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"rep": ids[pairs[:, 0]], "centre": ids[pairs[:, 1]]})
+
+    return (dealt.join(bags.select(F.col("id").alias("rep"), "bag", "counts"), "rep")
+                 .groupBy("band", "hash", "low", "high").applyInArrow(compare, "rep long, centre long"))
 
 
 def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -154,9 +241,7 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float
 
     Texts are linked if their bags of ``shingle``-word runs have a weighted
     Jaccard similarity of at least ``similarity``; classes are chains of links.
-    In each bucket all texts are compared with its centres. Those that no chain of
-    links joins to one form a smaller bucket with centres of their own, and so on
-    until none is left.
+    Two texts that share a bucket are compared unless other links join them already.
 
     A text of fewer words than a shingle is one shingle. Texts without words,
     null ones included, are copies of each other only if equal. Rows of the same
@@ -172,23 +257,13 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float
     sizes = buckets.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(buckets.join(sizes, ["band", "hash"]), "buckets")
     company = shared.groupBy("rep").agg(F.sum("n").alias("company"))
-    left = stored(_with_centres(shared.drop("n").join(company, "rep"), 2), "buckets")
-    texts = left.select(F.col("rep").alias("doc_id")).distinct()
+    texts = shared.select(F.col("rep").alias("doc_id")).distinct()
     bags = stored(_bags(docs.join(texts, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle), "bags")
 
-    links = classes = None
-    while not left.isEmpty():
-        found = stored(_verified(left.where("rep != centre").select("rep", "centre").distinct(), bags, similarity), "links")
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links)
-        of = lambda side: classes.select(F.col("node").alias(side), F.col("component").alias(f"{side}_class"))
-        apart = F.coalesce("rep_class", "rep") != F.coalesce("centre_class", "centre")
-        rest = (left.join(of("rep"), "rep", "left").join(of("centre"), "centre", "left")
-                    .groupBy("rep", "company", "band", "hash").agg(F.bool_and(apart).alias("apart")).where("apart").drop("apart"))
-        left = stored(_with_centres(rest, CENTRES), "buckets")
-
-    if classes is None:
-        return members.select("doc_id", F.col("rep").alias("class_id")).distinct()
+    links = stored(_verified(_centre_pairs(shared.join(company, "rep")), bags, similarity), "links")
+    # a bucket with one text besides its centres is compared in full already
+    more = _links_between_classes(shared.where(F.col("n") > CENTRES + 1).drop("n"), connected_components(links), bags, similarity)
+    classes = connected_components(links.unionByName(stored(more, "links")))
     return members.join(classes.withColumnRenamed("node", "rep"), "rep", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "rep")).alias("class_id"))
 
