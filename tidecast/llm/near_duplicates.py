@@ -249,7 +249,8 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, similarity: float
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     signed = stored(_signed(docs, shingle), "signatures")
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("rep"))
+    # written first, so that Spark can split the join of a large group of copies
+    copies = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("rep")), "copies")
     members = signed.select("doc_id", "digest").join(copies, "digest").select("doc_id", "rep")
     reps = signed.join(copies, "digest").where(F.col("doc_id") == F.col("rep")).select("rep", "bands").dropDuplicates(["rep"])
 
