@@ -79,6 +79,15 @@ def test_merge_dropout_varies_and_decodes(spark):
     assert {r.doc_id: r.ids for r in rows} == {i: x.tolist() for i, x in enumerate(varied[1])}
 
 
+def test_each_occurrence_of_a_word_draws_its_own_merges():
+    coder, times = PieceCoder(PIECES), 4000
+    long, *short = coder.encode(pa.array([" ".join([w] * times) for w in ("internationalisation", "a", "I", "s", "t")]), 1, 0.1)
+    starts = np.flatnonzero([coder.bytes[i].startswith(b" ") for i in long.tolist()])
+    assert len({x.tobytes() for x in np.split(long, starts[1:])}) > 50
+    for ids in short:  # one possible merge, with the space before
+        assert 0.08 < len(ids) / times - 1 < 0.12
+
+
 def test_queue_and_arrays_merge_alike(monkeypatch):
     coder, texts = PieceCoder(PIECES), pa.array([prose(1, 300), "Responsibility of internationalisation  ,  x"])
     arrays = coder.encode(texts, 4, 0.2)

@@ -1,10 +1,11 @@
 """SentencePiece encoding with seeded merge-dropout, and its exact decoding.
 
 BPE joins the best-scored neighbouring pieces until none is left. Here a keyed
-hash skips a share of the candidate merges, so one word gets several
-segmentations that all decode to the same text. No piece reaches from one word
-into the next, so words are segmented apart, each distinct word and variant once
-per slice of text, many at a time in numpy.
+hash skips a share of the candidate merges, anew for every occurrence of a word,
+so one word gets many segmentations that all decode to the same text. No piece
+reaches from one word into the next, so words are segmented apart, many at a time
+in numpy. A word that recurs in a slice of text is merged once without skips; only
+occurrences that skip a merge on that way are merged on their own.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame
 from tidecast.llm.words import mix, text_slices
 
 SPACE = "▁"  # stands for a space in pieces
-VARIANTS = 8  # segmentations that a word can get for one seed
 LONG = 48  # characters; longer words go through a queue one by one
 
 
@@ -56,30 +56,42 @@ class PieceCoder:
         return np.where((left >= 0) & (right >= 0) & (self.pairs[at] == pair), self.joined[at], -1)
 
     def _segment(self, ids: np.ndarray, word: np.ndarray, place: np.ndarray, key: np.ndarray,
-                 dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Merge the characters of all words, one merge in each word at a time; piece, word and place of what is left."""
-        done, end = [], place + 1
+                 dropout: float) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """Merge the characters of all words, one merge in each word at a time.
+
+        Piece, word and place of what is left; word and span of each merge made.
+        """
+        done, merges, end = [(ids[:0], word[:0], place[:0])], [(word[:0], place[:0])], place + 1
         limit = np.uint64(int(dropout * 2**32))
+        none = np.int64(1) << 62
+        joined, order, changed = np.full(len(ids), -1), np.full(len(ids), none), np.arange(len(ids))
         while len(ids):
-            joined = np.append(np.where(word[1:] == word[:-1], self._join(ids[:-1], ids[1:]), -1), -1)
+            order[changed] = none
+            at = changed[changed < len(ids) - 1]
+            at = at[word[at] == word[at + 1]]
+            joined[at] = self._join(ids[at], ids[at + 1])
+            at = at[joined[at] >= 0]
             if limit:
-                at = np.flatnonzero(joined >= 0)
-                span = (place[at] << 42 | place[at + 1] << 21 | end[at + 1]).astype(np.uint64)
-                joined[at[mix(key[word[at]] ^ mix(span)) >> np.uint64(32) < limit]] = -1
-            order = np.where(joined >= 0, self.rank[joined] << 32 | place, np.int64(1) << 62)
+                span = place[at] << 42 | place[at + 1] << 21 | end[at + 1]
+                at = at[mix(key[word[at]] ^ mix(span)) >> np.uint64(32) >= limit]
+            order[at] = self.rank[joined[at]] << 32 | place[at]
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(starts, len(word)))
             best = np.repeat(np.minimum.reduceat(order, starts), sizes)
-            going = best < np.int64(1) << 62
-            done.append((ids[~going], word[~going], place[~going]))
+            going = best < none
+            left = np.flatnonzero(~going)
+            done.append((ids[left], word[left], place[left]))
             win = np.flatnonzero(going & (order == best))
-            ids, end = ids.copy(), end.copy()
+            merges.append((word[win], place[win] << 42 | place[win + 1] << 21 | end[win + 1]) if len(win) else merges[0])
             ids[win], end[win] = joined[win], end[win + 1] if len(win) else 0
             going[win + 1] = False
-            ids, word, place, end = ids[going], word[going], place[going], end[going]
+            left = np.flatnonzero(going)
+            ids, word, place, end, joined, order = (x[left] for x in (ids, word, place, end, joined, order))
+            changed = np.searchsorted(left, win)  # only these and their left neighbours can join anew
+            changed = np.concatenate([changed, changed[changed > 0] - 1])
         ids, word, place = (np.concatenate(c) for c in zip(*done))
         order = np.lexsort((place, word))
-        return ids[order], word[order], place[order]
+        return (ids[order], word[order], place[order]), tuple(np.concatenate(c) for c in zip(*merges))
 
     def _segment_long(self, ids: list[int], key: np.uint64, dropout: float) -> tuple[list[int], list[int]]:
         """The same for one long word, with its candidate merges in a queue."""
@@ -133,23 +145,44 @@ class PieceCoder:
             per_text = np.diff(np.append(first, len(starts)))
             number = (np.arange(len(starts)) - np.repeat(first, per_text)).astype(np.uint64)  # of the word in its text
             text_key = mix(np.bitwise_xor.reduceat(mix(content + number), first))
-            key = np.repeat(text_key, per_text) + number
-            variant = mix(key + np.uint64(seed)) % np.uint64(VARIANTS) if dropout else np.uint64(0)
-            key, first, which = np.unique(mix(mix(content ^ sizes.astype(np.uint64)) + mix(variant + np.uint64(seed << 8))),
-                                          return_index=True, return_inverse=True)
-            ids, counts = self._distinct(chars, starts[first], sizes[first], key, dropout)
+            key = mix(np.repeat(mix(text_key ^ mix(seed)), per_text) + number)
+            ids, counts, which = self._occurrences(chars, starts, sizes, content, key, dropout)
             ends = np.cumsum(counts[which])
             at = np.arange(ends[-1]) + np.repeat((np.cumsum(counts) - counts)[which] - ends + counts[which], counts[which])
             cuts = np.append(0, ends)[np.searchsorted(text_of, np.arange(1, len(texts)))]
             out += np.split(ids[at], cuts)
         return out
 
-    def _distinct(self, chars, starts, sizes, key, dropout) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words at ``starts``, one after another, and how many each has."""
+    def _occurrences(self, chars, starts, sizes, content, key, dropout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of segmentations, one after another, how many each has, and which one each word takes."""
+        _, first, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+        # nothing is shared by words that occur once, and a long word nearly always skips some merge
+        shared = (times > 1) & (sizes[first] <= LONG) | (dropout == 0)
+        first, which = first[shared], np.where(shared, np.cumsum(shared) - 1, -1)[which]
+        ids, counts, (merged, span) = self._words(chars, starts[first], sizes[first], key[first], 0)
+        if not dropout:
+            return ids, counts, which
+        span = mix(span[np.argsort(merged, kind="stable")])
+        merges = np.bincount(merged, minlength=len(first))
+        plain = np.flatnonzero(np.where(which >= 0, merges[which], 0)) if len(first) else first
+        if len(plain):
+            n = merges[which[plain]]
+            begin = np.cumsum(n) - n
+            at = np.arange(n.sum()) + np.repeat((np.cumsum(merges) - merges)[which[plain]] - begin, n)
+            skipped = mix(np.repeat(key[plain], n) ^ span[at]) >> np.uint64(32) < np.uint64(int(dropout * 2**32))
+            which[plain[np.logical_or.reduceat(skipped, begin)]] = -1
+        own = np.flatnonzero(which < 0)
+        more, more_counts, _ = self._words(chars, starts[own], sizes[own], key[own], dropout)
+        which[own] = len(first) + np.arange(len(own))
+        return np.concatenate([ids, more]), np.concatenate([counts, more_counts]), which
+
+    def _words(self, chars, starts, sizes, key, dropout) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        """Ids of the words at ``starts``, one after another, how many each has, and the merges of all but long words."""
         short = np.flatnonzero(sizes <= LONG)
         word = np.repeat(short, sizes[short])
         place = np.arange(len(word)) - np.repeat(np.cumsum(sizes[short]) - sizes[short], sizes[short])
-        parts = [self._segment(self.char_ids[chars[starts[word] + place]], word, place, key, dropout)] if len(short) else []
+        left, merges = self._segment(self.char_ids[chars[starts[word] + place]], word, place, key, dropout)
+        parts = [left]
         for w in np.flatnonzero(sizes > LONG).tolist():
             found, places = self._segment_long(self.char_ids[chars[starts[w]:starts[w] + sizes[w]]].tolist(), key[w], dropout)
             parts.append((np.array(found), np.full(len(found), w), np.array(places)))
@@ -163,7 +196,7 @@ class PieceCoder:
         times[ids < 0] = [len(spelt[c]) for c in odd[ids < 0].tolist()]
         flat = np.repeat(ids, times)
         flat[flat < 0] = self.first_byte + np.frombuffer(b"".join(spelt[c] for c in odd[ids < 0].tolist()), np.uint8)
-        return flat, np.bincount(word, weights=times, minlength=len(starts)).astype(np.int64)
+        return flat, np.bincount(word, weights=times, minlength=len(starts)).astype(np.int64), merges
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation."""
