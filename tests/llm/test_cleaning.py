@@ -215,6 +215,17 @@ def test_personal_data_is_masked(spark):
     assert mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_tagger_learns_from_distinct_windows(spark, monkeypatch):
+    # made-up addresses, each text with many copies
+    docs = make(spark, [f"mail{i}@host.example.org" if i % 2 else f"about {i} things" for i in range(200)] * 20)
+    drawn = []
+    monkeypatch.setattr(personal_data, "fit_tagger", lambda codes, tags, n: drawn.append((codes, tags)))
+    personal_data.learn_tagger(docs, windows=100)
+    codes, tags = drawn[0]
+    assert len(np.unique(codes, axis=0)) == len(codes) == 100
+    assert tags.any(axis=1).sum() == 50
+
+
 def test_license_places(spark):
     texts = ODD + ["Licensed under CC BY-NC 4.0. MIT License. GNU General Public License version 3 or later; cc-by",
                    "All rights reserved. all RIGHTS reserved", "Released under the Apache License, Version 2.0", "license " * 3000]

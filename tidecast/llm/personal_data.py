@@ -104,31 +104,37 @@ def _tags_of(spans: list[Span], length: int) -> np.ndarray:
 
 
 def learn_tagger(docs: DataFrame, windows: int = 1500) -> Params | None:
-    """A tagger fitted on at most ``windows`` labelled windows of the corpus.
+    """A tagger fitted on at most ``windows`` distinct labelled windows of the corpus.
 
     They are drawn by a hash of the text around them, half with pattern spans
     and half without. None if no document holds any.
     """
+    half = windows // 2
+    smallest = lambda found: dict(sorted(found.items())[:half])
+
     def label(batches):
+        # tags by key and codes, without and with pattern spans; only the smallest keys of a task can be drawn
+        sides = [{}, {}]
         for batch in batches:
-            keys, marked, codes, tags = [], [], [], []
             for text in batch.column(0).to_pylist():
                 if text and _TRIGGER.search(text):
                     all_tags = _tags_of(pattern_spans(text), len(text))
                     for start, row in zip(*_windows(text)):
                         tagged = all_tags[start:start + len(row)]
-                        keys.append(xxhash.xxh3_64_intdigest(row.tobytes()) >> 1)
-                        marked.append(bool(tagged.any()))
-                        codes.append(row.astype(np.uint8).tobytes())
-                        tags.append(tagged.astype(np.uint8).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(marked, pa.bool_()), pa.array(codes, pa.binary()),
-                 pa.array(tags, pa.binary())], ["key", "marked", "codes", "tags"])
+                        window = xxhash.xxh3_64_intdigest(row.tobytes()) >> 1, row.astype(np.uint8).tobytes()
+                        tags, found = tagged.astype(np.uint8).tobytes(), sides[bool(tagged.any())]
+                        found[window] = min(tags, found.get(window, tags))
+                    sides = [smallest(found) if len(found) > 8 * half else found for found in sides]
+        rows = [(key, bool(side), codes, tags) for side, found in enumerate(sides)
+                for (key, codes), tags in smallest(found).items()]
+        kinds = {"key": pa.int64(), "marked": pa.bool_(), "codes": pa.binary(), "tags": pa.binary()}
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
     found = docs.select("text").mapInArrow(label, "key long, marked boolean, codes binary, tags binary")
     # the smallest keys of each sort: a top-k, so no more than that reaches the driver
     rows = [r for side in (True, False) for r in
-            found.where(F.col("marked") == side).orderBy("key", "codes").limit(windows // 2).collect()]
+            found.where(F.col("marked") == side).groupBy("key", "codes").agg(F.min("tags").alias("tags"))
+            .orderBy("key", "codes").limit(half).select("codes", "tags", F.lit(side).alias("marked")).collect()]
     if not any(r.marked for r in rows):
         return None
     read = lambda name: np.stack([np.frombuffer(r[name], np.uint8) for r in rows]).astype(np.int64)
