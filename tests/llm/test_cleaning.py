@@ -14,7 +14,7 @@ from tidecast.llm.licenses import scan_licenses
 from tidecast.llm.lines import drop_recurring_lines
 from tidecast.llm.minimal_hash import MinimalHash
 from tidecast.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, tagged_spans
-from tidecast.llm.quality import judge_quality, keep_good
+from tidecast.llm.quality import MEASURES, group_fences, judge_quality, keep_good
 from tidecast.llm.tagger import char_codes, fit_tagger, loss_and_gradients, new_params
 from tidecast.llm.words import mix, word_slices
 
@@ -64,6 +64,15 @@ def test_quality_thresholds_follow_the_source(spark):
     assert judge_quality(plain.limit(0)).count() == 0
 
 
+def test_quality_fences_move_smoothly_with_the_size_of_a_source(spark):
+    sizes = {"news": 3000, "two": 2, "half": 100, "below": 199, "full": 200}
+    rows = [("en", source, *[0.0 if source == "news" else 0.4] * len(MEASURES)) for source, n in sizes.items() for _ in range(n)]
+    measures = spark.createDataFrame(rows, ["lang", "source", *MEASURES])
+    high = {r.fence_source: r.symbol_share_fence.high for r in group_fences(measures).collect()}
+    assert high["two"] < 0.06 < high["half"] < high["below"] < high["full"]
+    assert high["full"] - high["below"] < 0.01
+
+
 def plain_line_removal(docs, min_chars=20, min_docs=3):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
     holders = defaultdict(set)

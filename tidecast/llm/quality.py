@@ -26,7 +26,7 @@ MEASURES = {
     "mean_word_chars": 4.0,
 }
 FENCE = 4.0  # interquartile ranges beyond the quartiles
-MIN_GROUP = 200  # documents; smaller groups use their language's sketch
+FULL_GROUP = 200  # documents; the fences of smaller groups lean towards their language's, the more the smaller they are
 
 
 def _bound(value: Column, body) -> Column:
@@ -90,17 +90,27 @@ def text_measures(text: Column) -> Column:
 
 
 def group_fences(measures: DataFrame) -> DataFrame:
-    """Lower and upper fence of each measure per language and source, from merged quantile sketches."""
+    """Lower and upper fence of each measure per language and source, from merged quantile sketches.
+
+    A few documents say little about what is ordinary for their source, so its
+    own fences count in proportion to its size, up to ``FULL_GROUP`` documents,
+    and those of its language for the rest.
+    """
     sketches = measures.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     by_language = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     joined = sketches.join(by_language.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang")))
 
-    def fences(measure: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(measure)).otherwise(F.col(f"all_{measure}"))
+    own = F.least(F.col("n") / FULL_GROUP, F.lit(1.0))
+
+    def around(sketch: str, least: float) -> tuple[Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest((high - low) * FENCE, F.lit(least))
-        return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(f"{measure}_fence")
+        return low - reach, high + reach
+
+    def fences(measure: str, least: float) -> Column:
+        low, high = (own * a + (1 - own) * b for a, b in zip(around(measure, least), around(f"all_{measure}", least)))
+        return F.struct(low.alias("low"), high.alias("high")).alias(f"{measure}_fence")
 
     return joined.select(F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"),
                          *[fences(m, least) for m, least in MEASURES.items()])
