@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.centroids import cluster_vectors
+from tidecast.llm.importance import resample_towards
 from tidecast.llm.licenses import scan_licenses
 from tidecast.llm.lines import drop_recurring_lines
 from tidecast.llm.merge_dropout import encode_documents
@@ -15,6 +17,7 @@ from tidecast.llm.packing import pack
 from tidecast.llm.passages import drop_repeated_passages
 from tidecast.llm.personal_data import find_personal_data, learn_tagger
 from tidecast.llm.quality import judge_quality
+from tidecast.llm.similar_texts import similar_text_components
 from tidecast.llm.storage import shared_folder
 from tidecast.llm.training_order import write_training_order
 from tidecast.llm.vectors import nearest_vectors
@@ -92,3 +95,18 @@ def vector_neighbours(spark: SparkSession, location: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = spark.read.parquet(f"{location}/embeddings.parquet")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """The cluster of every vector, with the clusters' inertia and centroids."""
+    return cluster_vectors(spark.read.parquet(f"{location}/embeddings.parquet"))
+
+
+def benchmark_like_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the rank of those drawn."""
+    return resample_towards(_documents(spark, location), spark.read.parquet(f"{location}/benchmark.parquet"))
+
+
+def similar_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's component of texts that share four in five of their word runs."""
+    return similar_text_components(_documents(spark, location))
