@@ -90,10 +90,10 @@ def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     places = np.fromiter((m.start() for m in _TRIGGER.finditer(text)), dtype=np.int64)
     cores = np.unique(np.concatenate([(places - CONTEXT) // CORE, (places + CONTEXT) // CORE]))
     cores = cores[(cores >= 0) & (cores * CORE < len(text))]
-    padded = np.full(len(text) + CORE + 2 * CONTEXT, 32)
+    padded = np.full(len(text) + CORE + 2 * CONTEXT, 32, dtype=np.uint8)
     if len(cores):
         padded[CONTEXT:CONTEXT + len(text)] = char_codes(text)
-    return cores * CORE, padded[(cores * CORE)[:, None] + np.arange(CORE + 2 * CONTEXT)]
+    return cores * CORE, np.lib.stride_tricks.sliding_window_view(padded, CORE + 2 * CONTEXT)[cores * CORE]
 
 
 def _tags_of(spans: list[Span], length: int) -> np.ndarray:
@@ -141,22 +141,38 @@ def learn_tagger(docs: DataFrame, windows: int = 1500) -> Params | None:
     return fit_tagger(read("codes"), read("tags"), len(KINDS) + 1)
 
 
-def tagged_spans(texts: list[str], params: Params) -> list[list[Span]]:
-    """The tagger's spans of each text."""
-    parts = [_windows(t) for t in texts]
-    codes = np.concatenate([c for _, c in parts]) if parts else np.zeros((0, CORE + 2 * CONTEXT), np.int64)
-    tags = [best_tags(params, codes[i:i + TAGGED_AT_ONCE])[:, CONTEXT:CONTEXT + CORE] for i in range(0, len(codes), TAGGED_AT_ONCE)]
-    tags = np.concatenate(tags) if tags else np.zeros((0, CORE), np.int64)
-    out, done = [], 0
-    for text, (starts, _) in zip(texts, parts):
-        at = (starts[:, None] + np.arange(CORE)).ravel()
-        tag = tags[done:done + len(starts)].ravel()
-        done += len(starts)
-        at, tag = at[tag > 0], tag[tag > 0]
-        cuts = np.flatnonzero((np.diff(at) != 1) | (np.diff(tag) != 0)) + 1
-        runs = zip(np.split(at, cuts), np.split(tag, cuts)) if len(at) else []
-        out.append([(int(a[0]), min(int(a[-1]) + 1, len(text)), int(t[0]) - 1) for a, t in runs])
-    return out
+def _read_spans(text: str, starts: np.ndarray, tags: np.ndarray) -> list[Span]:
+    """Spans of a text from the tags of its windows' cores."""
+    at, tag = (starts[:, None] + np.arange(CORE)).ravel(), tags.ravel()
+    at, tag = at[tag > 0], tag[tag > 0]
+    if not len(at):
+        return []
+    cuts = np.flatnonzero((np.diff(at) != 1) | (np.diff(tag) != 0)) + 1
+    return [(int(a[0]), min(int(a[-1]) + 1, len(text)), int(t[0]) - 1) for a, t in zip(np.split(at, cuts), np.split(tag, cuts))]
+
+
+def tagged_spans(texts: list[str], params: Params) -> Iterator[list[Span]]:
+    """The tagger's spans of each text; a few thousand windows are held at a time."""
+    waiting: list[tuple[str, np.ndarray, np.ndarray]] = []
+    held = 0
+
+    def read() -> Iterator[list[Span]]:
+        codes = np.concatenate([c for _, _, c in waiting])
+        tags = np.concatenate([best_tags(params, codes[i:i + TAGGED_AT_ONCE])[:, CONTEXT:CONTEXT + CORE].astype(np.uint8)
+                               for i in range(0, max(len(codes), 1), TAGGED_AT_ONCE)])
+        cuts = np.cumsum([len(starts) for _, starts, _ in waiting])[:-1]
+        for (text, starts, _), part in zip(waiting, np.split(tags, cuts)):
+            yield _read_spans(text, starts, part)
+
+    for text in texts:
+        waiting.append((text, *_windows(text)))
+        held += len(waiting[-1][1])
+        if held >= TAGGED_AT_ONCE:
+            yield from read()
+            waiting.clear()
+            held = 0
+    if waiting:
+        yield from read()
 
 
 def _all_spans(texts: list[str | None], params: Params | None) -> list[tuple[list[Span], list[Span]]]:

@@ -1,8 +1,10 @@
 """Token ids of whole text columns.
 
-Most words of a corpus repeat, so texts are split at white space, each word new
-to the Python worker is encoded once, and the ids are looked up. That gives the
-tokenizer's own result as long as it never looks across white space.
+Most words of a corpus repeat, so texts are split at white space, and each word
+new to the Python worker is encoded once. Known words lie in flat arrays, sorted
+by a 64-bit hash: a few bytes a word, where dictionaries would take hundreds.
+That gives the tokenizer's own result as long as it never looks across white
+space, or across the marks that end a word.
 """
 
 from __future__ import annotations
@@ -13,8 +15,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-MARKS = b".,;:!?"
-CACHED_WORDS = 700_000  # before the words not seen lately are let go
+from tidecast.llm.words import Words, word_slices
+
+KNOWN_WORDS = 600_000  # before the half not seen lately is let go
+ENCODED_AT_ONCE = 8192  # words; the tokenizer's own results take about a kilobyte each
+SLICE_BYTES = 1 << 20
+_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_ALNUM = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 
 class WordTokenizer:
@@ -28,54 +37,64 @@ class WordTokenizer:
         if self._encode(["a b\tc\n", " "]) != [[*self._encode(["a b\tc"])[0]], []]:
             raise ValueError("this tokenizer gives white space tokens of its own")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.ids: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         self.folds = self._encode(["ABCDEFGHIJKLMNOPQRSTUVWXYZ"]) == self._encode(["abcdefghijklmnopqrstuvwxyz"])
+        self.ids = np.zeros(0, self.dtype)  # of all known words, one after another
+        # hash, place and number of ids, and the slice that held the word last
+        self.known, self.begin, self.size, self.seen = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int32, np.int64))
+        self.slices = 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of new words; marks at the end of letters are encoded apart, so that words differ less."""
-        parts = []
-        for word in words:
-            core = word.rstrip(MARKS)
-            text = core.decode()
-            if not text.isalnum():
-                core, text = word, word.decode()
-            elif self.folds:
-                text = text.lower() if text.isascii() else text
-            parts.append((text, word[len(core):].decode()))
-        new = list({part for pair in parts for part in pair}.difference(self.parts))
-        if len(self.parts) + len(new) > CACHED_WORDS:
-            self.parts = {}
-            new = list({part for pair in parts for part in pair})
-        self.parts.update(zip(new, (np.array(x, dtype=self.dtype).tobytes() for x in self._encode(new))))
-        return [self.parts[core] + self.parts[marks] for core, marks in parts]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Have the ids of all ``words`` in ``self.ids``."""
-        new = words.difference(self.ids)
-        if new and len(self.ids) + len(new) > CACHED_WORDS:
-            self.older, self.ids, new = self.ids, {}, words
-        unknown = []
-        for word in new:
-            known = self.older.get(word)
-            if known is None:
-                unknown.append(word)
-            else:
-                self.ids[word] = known
-        if unknown:
-            self.ids.update(zip(unknown, self._encode_words(unknown)))
+    def _pieces(self, words: Words) -> Words:
+        """Words, with the marks after a letter or digit as words of their own, so that words differ less."""
+        data = _LOWER[words.data] if self.folds else words.data
+        if not len(words.start):
+            return words._replace(data=data)
+        core = np.maximum.accumulate(np.where(_MARK[data], -1, np.arange(len(data))))[words.end - 1] + 1
+        split = np.flatnonzero((core > words.start) & (core < words.end) & _ALNUM[data[core - 1]])
+        start, end = (np.sort(np.concatenate([x, core[split]])) for x in (words.start, words.end))
+        row = np.sort(np.concatenate([words.row, words.row[split]]))
+        return words._replace(data=data, row=row, start=start, end=end, counts=np.bincount(row, minlength=len(words.counts)))
+
+    def _forget(self) -> None:
+        """Let go of the words not seen for longest."""
+        keep = np.sort(np.argsort(self.seen, kind="stable")[-(KNOWN_WORDS // 2):])
+        self.known, self.seen, sizes = self.known[keep], self.seen[keep], self.size[keep]
+        begin = np.cumsum(sizes) - sizes
+        self.ids = self.ids[np.repeat(self.begin[keep] - begin, sizes) + np.arange(sizes.sum())]
+        self.begin, self.size = begin, sizes
+
+    def _places(self, words: Words, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Where the words of the sorted ``hashes`` are known; new ones are encoded. ``first`` has a word for each."""
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, 0)[at] != hashes if len(self.known) else np.ones(len(hashes), bool))
+        if len(new):
+            texts = [words.data[s:e].tobytes().decode() for s, e in zip(words.start[first[new]], words.end[first[new]])]
+            ids = [x for i in range(0, len(texts), ENCODED_AT_ONCE) for x in self._encode(texts[i:i + ENCODED_AT_ONCE])]
+            sizes = np.array([len(x) for x in ids], np.int32)
+            begin = len(self.ids) + np.cumsum(sizes) - sizes
+            self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], self.dtype)])
+            self.known, self.begin, self.size, self.seen = (
+                np.insert(old, at[new], x) for old, x in ((self.known, hashes[new]), (self.begin, begin), (self.size, sizes), (self.seen, 0)))
+            at = np.searchsorted(self.known, hashes)
+        self.seen[at] = self.slices
+        return at
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian bytes; a null text has none."""
         out = []
-        for text in column.cast(pa.binary()).to_pylist():
-            words = text.split() if text else []  # at the six ASCII white-space bytes
-            self._learn(set(words))
-            out.append(b"".join(map(self.ids.__getitem__, words)))
+        for words in word_slices(column, SLICE_BYTES):
+            self.slices += 1
+            if len(self.known) > KNOWN_WORDS:
+                self._forget()
+            words = self._pieces(words)
+            hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            at = self._places(words, hashes, first)[which]
+            ends = np.append(0, np.cumsum(self.size[at]))
+            ids = self.ids[np.repeat(self.begin[at] - ends[:-1], self.size[at]) + np.arange(ends[-1])]
+            cuts = ends[np.append(0, np.cumsum(words.counts))].tolist()
+            out += [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
         return out
 
 
