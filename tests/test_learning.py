@@ -66,7 +66,7 @@ def test_price_network_learns_planted_signal_and_reloads(spark):
     test = outcomes.where(F.col("role") == "test")
     assert test.groupBy("asset_id").count().where("count != 10").count() == 0
     spec = fits.where((F.col("role") == "model") & (F.col("asset_id") == 1)).first().model
-    result, task = LP.load_model(spec)
+    result, task = networks.load(spec)
     fitted = fits.where((F.col("role") == "test") & (F.col("asset_id") == 1)).orderBy("sample").toPandas()
     win = windows.where((F.col("role") == "test") & (F.col("asset_id") == 1)).orderBy("sample").toPandas()
     X = np.stack([np.stack([np.asarray(r, dtype=float) for r in w]) for w in win["features"]])

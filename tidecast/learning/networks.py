@@ -15,6 +15,7 @@ with the lowest validation loss are kept.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -183,6 +184,14 @@ def fit(family: str, task: str, X, y, Xv, yv, params: dict, seed: int = 0) -> Fi
     return result
 
 
+def load(spec: str) -> tuple[FitResult, str]:
+    """A fitted network and its task from the JSON that its fit wrote."""
+    d = json.loads(spec)
+    model = build(d["family"], d["look_back"], d["n_features"], d["params"], np.random.default_rng(0))
+    model.p = {k: np.asarray(v, dtype=float) for k, v in d["weights"].items()}
+    return FitResult(model, d["history"]), d["task"]
+
+
 def predict(result: FitResult, task: str, X):
     out = result.model.forward(X)[0] if len(X) else np.zeros(0)
     return _sigmoid(out) if task == "classification" else out

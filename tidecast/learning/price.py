@@ -240,13 +240,41 @@ def all_asset_trials(rows: DataFrame, n_trials: int) -> DataFrame:
         "asset_id", F.explode(F.sequence(F.lit(0), F.lit(n_trials - 1))).alias("trial"))
 
 
-def load_model(spec: str) -> tuple[networks.FitResult, str]:
-    """Rebuild a fitted network from the JSON a fit wrote."""
-    d = json.loads(spec)
-    w = d["weights"]
-    model = networks.build(d["family"], d["look_back"], d["n_features"], d["params"], np.random.default_rng(0))
-    model.p = {k: np.asarray(v, dtype=float) for k, v in w.items()}
-    return networks.FitResult(model, d["history"]), d["task"]
+def score_windows(windows: DataFrame) -> DataFrame:
+    """``windows`` with ``pred``, the output of each row's saved ``model`` on its scaled ``features``."""
+    def score(batches):
+        for pdf in batches:
+            preds = []
+            for spec, rows in zip(pdf["model"], pdf["features"]):
+                result, task = networks.load(spec)
+                window = np.nan_to_num(np.stack([np.asarray(r, dtype=float) for r in rows]))
+                preds.append(float(networks.predict(result, task, window[None])[0]))
+            yield pdf.drop(columns=["model", "features"]).assign(pred=preds)
+
+    kept = T.StructType([f for f in windows.schema if f.name not in ("model", "features")])
+    return windows.mapInPandas(score, T.StructType([*kept, T.StructField("pred", T.DoubleType())]))
+
+
+def latest_forecasts(rows: DataFrame, models: DataFrame, task: str) -> DataFrame:
+    """``asset_id`` and ``pred`` from each asset's last rows and its saved model.
+
+    ``models`` holds an asset's network, its look-back and the scaling statistics
+    of its training rows. Assets with fewer rows than the look-back have none.
+    """
+    names = [*(FEATURE_COLUMNS if task == "regression" else METRIC_COLUMNS), "level"]
+    features = [c for c in names if f"{c}__min" in models.columns]
+    age = F.row_number().over(Window.partitionBy("asset_id").orderBy(F.col("date").desc()))
+    recent = (rows.select("asset_id", "date", *features, age.alias("age"))
+                  .join(models.select("asset_id", "look_back"), "asset_id").where("age <= look_back"))
+    scaled = SC.apply_minmax(recent, models.drop("look_back", "model"), ["asset_id"], features)
+    row = F.struct("date", F.array(*[F.col(c).cast("double") for c in features]).alias("values"))
+    windows = scaled.groupBy("asset_id", "look_back").agg(F.array_sort(F.collect_list(row)).alias("rows")) \
+                    .where(F.size("rows") == F.col("look_back"))
+    found = score_windows(windows.join(models.select("asset_id", "model"), "asset_id").select(
+        "asset_id", "model", F.col("rows.values").alias("features")))
+    if task == "regression":
+        found = SC.invert_minmax(found, models.select("asset_id", f"{PRICE}__min", f"{PRICE}__max"), ["asset_id"], {"pred": PRICE})
+    return found.select("asset_id", "pred")
 
 
 def forecast_steps(outcomes: DataFrame, keys: Sequence[str] = ("asset_id", "trial")) -> DataFrame:

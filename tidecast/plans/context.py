@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import pathlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +17,8 @@ from tidecast.sources.tables import Tables
 MAX_CATALOGUE_ROWS = 1000
 
 
-def _code_version() -> str:
-    root = pathlib.Path(__file__).resolve().parents[1]
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:10]
-
-
-CODE_VERSION = _code_version()
+# Raise this when a stored table's columns or meaning change: older tables are then built anew.
+STORE_VERSION = 3
 
 
 def inputs_fingerprint(spark: SparkSession, location: str) -> str:
@@ -45,14 +37,14 @@ class Context:
 
     Stage tables are kept per state of the input files, so no job reads a stage
     that was built before its inputs changed. ``lasting_path`` is for tables
-    that are carried on from one delivery to the next.
+    that are carried on from one delivery to the next, and for saved models.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
         self.tables = Tables(spark, self.location)
-        self.lasting = f"{store_root(spark, self.location)}/{CODE_VERSION}"
+        self.lasting = f"{store_root(spark, self.location)}/v{STORE_VERSION}"
         self.store = f"{self.lasting}/{inputs_fingerprint(spark, self.location)}"
         self._metrics: list[str] | None = None
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.catalogue import PRICE
 from tidecast.learning import price as LP
-from tidecast.plans.context import CODE_VERSION, Context, context
+from tidecast.plans.context import STORE_VERSION, Context, context
 from tidecast.plans.modelling import direction_rows, modelling_stage, sentiment_level
+from tidecast.sources import models as saved
 
 DEFAULT_PARAMS = {"look_back": 5, "batch_size": 16, "epochs": 20, "learning_rate": 1e-3,
                   "units": 32, "filters": 32, "activation": "tanh"}
@@ -31,9 +33,8 @@ def _search(ctx: Context, task: str, family: str, with_sentiment: bool, trials:
         else:
             fitted = LP.fit_trials(windows, family.lower(), task, chosen)
         fits = ctx.write(f"fits/study={study}/look_back={look_back}", fitted)
-        models = fits.where(F.col("role") == "model").select("asset_id", "trial", "model")
-        models.write.mode("append").parquet(ctx.path(f"price_models/study={study}"))
-        stats.write.mode("append").parquet(ctx.path(f"scaler/study={study}"))
+        models = fits.where(F.col("role") == "model").select("asset_id", "trial", "model").join(stats, "asset_id")
+        ctx.write(f"price_models/study={study}/look_back={look_back}", models)
         if task == "regression":
             part = LP.regression_outcomes(fits, stats)
         else:
@@ -52,19 +53,16 @@ def _optimize(spark: SparkSession, location: str, task: str, family: str, with_s
     ctx = context(spark, location)
     space = LP.REGRESSION_SPACE if task == "regression" else LP.CLASSIFICATION_SPACE
     fixed = {} if look_back is None else {"look_back": look_back}
-    if family.lower() == "cnn":
-        fixed["look_back_min"] = 3
     if family.lower() == "linear":
         space = dict(space, reg_param=(1e-4, 1e-1))
     trials = LP.draw_params(space, n_trials, seed, fixed)
     for p in trials:
-        p.pop("look_back_min", None)
         if family.lower() == "cnn":
             p.pop("units", None)
         else:
             p.pop("filters", None)
         p["seed"] = seed
-    study = LP.study_name(task, family.lower(), look_back, with_sentiment, CODE_VERSION)
+    study = LP.study_name(task, family.lower(), look_back, with_sentiment, STORE_VERSION)
     table, _ = _search(ctx, task, family, with_sentiment, trials, predictions, study)
     if task == "regression":
         ranked = LP.mark_best(table, "val_mape", lowest=True)
@@ -75,9 +73,12 @@ def _optimize(spark: SparkSession, location: str, task: str, family: str, with_s
         cols = ["asset_id", "study", F.col("trial").cast("int").alias("trial"), "params", "val_accuracy",
                 "accuracy", "precision", "recall", "f1", "best"]
     logged = ctx.write(f"price_trials/study={study}", ranked.select(*cols))
-    final = logged.where("best").select("asset_id", "study", "trial").join(
-        spark.read.parquet(ctx.path(f"price_models/study={study}")), ["asset_id", "trial"])
-    final.write.mode("overwrite").parquet(ctx.path(f"final_price_models/study={study}"))
+    if family.lower() != "linear":  # those are not kept per asset
+        final = logged.where("best").select("asset_id", "study", "trial").join(
+            spark.read.parquet(ctx.path(f"price_models/study={study}")), ["asset_id", "trial"])
+        root = ctx.lasting_path(f"final_price_models/{task}")
+        final.write.parquet(f"{root}/{study}")
+        saved.publish(spark, root, study)
     return logged
 
 
@@ -101,7 +102,7 @@ def _train(spark: SparkSession, location: str, task: str, family: str, params: d
            with_sentiment: bool, predictions: int) -> DataFrame:
     ctx = context(spark, location)
     p = dict(DEFAULT_PARAMS, **(params or {}))
-    study = LP.study_name(task, family.lower(), int(p["look_back"]), with_sentiment, CODE_VERSION)
+    study = LP.study_name(task, family.lower(), int(p["look_back"]), with_sentiment, STORE_VERSION)
     _, outcomes = _search(ctx, task, family, with_sentiment, [p], predictions, study)
     steps = LP.forecast_steps(outcomes, ["asset_id"])
     if task == "regression":
@@ -123,6 +124,30 @@ def price_classification_train(spark: SparkSession, location: str, family: str =
     return _train(spark, location, "classification", family, params, with_sentiment, predictions)
 
 
+def final_price_models(ctx: Context, task: str) -> DataFrame:
+    """Each asset's final model with its scaling statistics; the search runs first if none was ever saved."""
+    root = ctx.lasting_path(f"final_price_models/{task}")
+    if saved.published(ctx.spark, root) is None:
+        (price_regression_optimize if task == "regression" else price_classification_optimize)(ctx.spark, ctx.location)
+    return ctx.spark.read.parquet(saved.published(ctx.spark, root)).drop("study", "trial")
+
+
+def price_forecast_latest(spark: SparkSession, location: str) -> DataFrame:
+    """Each asset's coming price and direction, from its latest days and the saved final models.
+
+    Nothing is trained if models are saved, however much data came in since: new
+    rows move the windows, while weights and scaling stay as they were fitted.
+    """
+    ctx = context(spark, location)
+    rows = modelling_stage(ctx).withColumn("level", sentiment_level())
+    latest = rows.groupBy("asset_id").agg(F.max(F.struct("date", PRICE)).alias("last"))
+    price = LP.latest_forecasts(rows, final_price_models(ctx, "regression"), "regression").withColumnRenamed("pred", "predicted_price")
+    rise = LP.latest_forecasts(rows, final_price_models(ctx, "classification"), "classification").withColumnRenamed("pred", "rise_probability")
+    return latest.join(price, "asset_id", "left").join(rise, "asset_id", "left").select(
+        "asset_id", F.col("last.date").alias("as_of"), F.col(f"last.{PRICE}").alias("last_price"), "predicted_price",
+        "rise_probability", (F.col("rise_probability") > 0.5).cast("int").alias("direction"))
+
+
 # ---------------------------------------------------------------- the study grid
 
 SWEEP_MODELS = ("CNN", "LSTM")

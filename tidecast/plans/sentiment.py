@@ -15,11 +15,11 @@ from tidecast.operators import corpus as C
 from tidecast.operators import evaluation as E
 from tidecast.operators.neighbours import nearmiss_undersample
 from tidecast.operators.ordering import global_position
-from tidecast.plans.context import CODE_VERSION, Context, context
+from tidecast.plans.context import STORE_VERSION, Context, context
 from tidecast.plans.modelling import with_ticker
 from tidecast.plans.news import article_table, corpus_split_table, token_table, vocabulary_table
 from tidecast.plans.price import processed_daily_table
-from tidecast.sources.store import read_stored
+from tidecast.sources import models as saved
 
 VALIDATION_FRACTION = 0.2
 SEED = 1
@@ -55,11 +55,10 @@ def _test_metrics(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return E.binary_metrics(scored.withColumn("_all", F.lit(1)), ["_all"]).drop("_all", "n")
 
 
-def _save(ctx: Context, model: PipelineModel, name: str) -> str:
-    path = ctx.path(f"sentiment_models/{name}")
-    model.write().overwrite().save(path)
-    vocabulary_table(ctx).write.mode("overwrite").parquet(f"{path}_vocabulary")
-    return path
+def _save(ctx: Context, model: PipelineModel, path: str) -> None:
+    """A classifier beside the vocabulary whose ids it reads."""
+    model.write().overwrite().save(f"{path}/model")
+    vocabulary_table(ctx).write.mode("overwrite").parquet(f"{path}/vocabulary")
 
 
 def sentiment_train(spark: SparkSession, location: str, params: dict | None = None) -> DataFrame:
@@ -68,8 +67,9 @@ def sentiment_train(spark: SparkSession, location: str, params: dict | None = No
     p = dict(LS.DEFAULT_SENTIMENT_PARAMS, **(params or {}))
     rows = ctx.write("sentiment_rows", training_rows(ctx))
     model, _ = _fit(ctx, rows, p)
-    path = _save(ctx, model, "trained")
-    reloaded = PipelineModel.load(path)
+    path = ctx.path("sentiment_trained")
+    _save(ctx, model, path)
+    reloaded = PipelineModel.load(f"{path}/model")
     scored = LS.score(reloaded, rows.where(F.col("role") == "test"))
     return scored.select("news_url", F.col("polarity").alias("label"), "probability", "predicted")
 
@@ -79,7 +79,7 @@ def sentiment_optimize(spark: SparkSession, location: str, n_trials: int = 2, se
     ctx = context(spark, location)
     rows = ctx.write("sentiment_rows", training_rows(ctx))
     trials = draw_params(LS.SENTIMENT_SPACE, n_trials, seed)
-    study = f"sentiment-v{CODE_VERSION}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
+    study = f"sentiment-v{STORE_VERSION}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
     results, models = [], []
     for i, p in enumerate(trials):
         model, history = _fit(ctx, rows, p)
@@ -91,28 +91,32 @@ def sentiment_optimize(spark: SparkSession, location: str, n_trials: int = 2, se
                                            "accuracy double, precision double, recall double, f1 double")
     best = max(range(len(results)), key=lambda i: (results[i][3], -i))
     table = table.withColumn("best", F.col("trial") == F.lit(best))
-    table.write.mode("append").partitionBy("study").parquet(ctx.path("sentiment_trials"))
-    _save(ctx, models[best], "final")
+    tags = F.array(F.element_at("params", "model"), F.lit("text"))
+    table.withColumn("tags", tags).write.mode("append").partitionBy("study").parquet(ctx.lasting_path("sentiment_trials"))
+    root = ctx.lasting_path("sentiment_model")
+    _save(ctx, models[best], f"{root}/{study}")
+    saved.publish(spark, root, study)
     return table
 
 
-def final_model(ctx: Context) -> PipelineModel:
-    """The saved final classifier; a default one is fitted and saved when none exists yet."""
-    path = ctx.path("sentiment_models/final")
-    if read_stored(ctx.spark, f"{path}_vocabulary") is None:  # written last, when a model is saved
-        rows = ctx.write("sentiment_rows", training_rows(ctx))
-        model, _ = _fit(ctx, rows, dict(LS.DEFAULT_SENTIMENT_PARAMS))
-        _save(ctx, model, "final")
-    return PipelineModel.load(path)
+def classified(ctx: Context, articles: DataFrame) -> DataFrame:
+    """``articles`` with the saved final model's ``probability`` and class; the search runs first if none was ever saved.
+
+    Texts are encoded with the vocabulary saved beside the model, so a newer one changes nothing.
+    """
+    root = ctx.lasting_path("sentiment_model")
+    if saved.published(ctx.spark, root) is None:
+        sentiment_optimize(ctx.spark, ctx.location)
+    path = saved.published(ctx.spark, root)
+    tokens = C.encode_tokens(articles, ctx.spark.read.parquet(f"{path}/vocabulary"))
+    return LS.score(PipelineModel.load(f"{path}/model"), tokens)
 
 
 def sentiment_predict(spark: SparkSession, location: str) -> DataFrame:
     """Score the later articles with the saved model and join the daily mean class to the prices."""
     ctx = context(spark, location)
-    model = final_model(ctx)
-    vocabulary = read_stored(spark, ctx.path("sentiment_models/final_vocabulary"))
-    later = C.encode_tokens(corpus_split_table(ctx).where(F.col("part") == "predict"), vocabulary)
-    classes = LS.score(model, later).select("news_url", F.col("predicted").alias("cls"))
+    later = corpus_split_table(ctx).where(F.col("part") == "predict")
+    classes = classified(ctx, later).select("news_url", F.col("predicted").alias("cls"))
     arts = article_table(ctx).select("ticker", "news_url", "date")
     daily = arts.join(classes, "news_url").groupBy("ticker", "date").agg(
         F.avg(F.col("cls").cast("double")).alias("polarity"))
@@ -121,6 +125,20 @@ def sentiment_predict(spark: SparkSession, location: str) -> DataFrame:
     return ctx.write("modelling_scored", table)
 
 
+def sentiment_model_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Per month of the later articles, how far the saved model's classes agree with the provider's labels.
+
+    A falling accuracy, or shares that drift apart, says that the model should be
+    trained anew before its classes replace the labels.
+    """
+    ctx = context(spark, location)
+    labelled = corpus_split_table(ctx).where((F.col("part") == "predict") & F.col("polarity").isNotNull())
+    return classified(ctx, labelled).groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("polarity").cast("double")).alias("provider_share"),
+        F.avg(F.col("predicted").cast("double")).alias("model_share"),
+        F.avg((F.col("predicted") == F.col("polarity")).cast("double")).alias("accuracy"))
+
+
 def undersample_nearmiss(spark: SparkSession, location: str, k: int = 3, seed: int = SEED) -> DataFrame:
     """The fitting articles balanced by NearMiss-1 on their 200 token ids.
 
