@@ -1,14 +1,16 @@
 """File sources in the formats the providers deliver.
 
-* Metric feeds: one headerless CSV of (timestamp, value) per metric and
-  year, under ``<root>/<metric>/<year>.csv``; the metric is taken from the
-  folder name.
-* News API pages: JSON documents with ``total_pages`` and a ``data`` array
-  of up to 50 records, one document per line.
+* Metric feeds: headerless CSV files under ``<folder>/feed_file=<name>/``, with
+  the asset, metric, time, value and delivery time in each line.
+* News API answers: JSON lines, each holding the API's answer as it came, a
+  document of its own with ``total_pages`` and ``data``, beside what was asked for
+  and when.
 * Study results: header CSV exports (a UTF-8 byte-order mark and CRLF line
   ends are accepted), one file per forecast horizon.
 
-Every reader declares its schema, so nothing is inferred from the data.
+Every reader declares its schema, so nothing is inferred from the data. Feeds and
+answers keep arriving, so they are read as streams of files: each load takes the
+files that no earlier one has taken.
 """
 
 from __future__ import annotations
@@ -19,13 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidecast.sources.store import read_stored
 from tidecast.sources.tables import NEWS_RECORD
 
-FEED_FILE_SCHEMA = T.StructType([T.StructField("ts", T.TimestampType()),
-                                 T.StructField("value", T.DoubleType())])
+_ANY_AGE = "36500d"  # a file may arrive long after it was written
 
-NEWS_PAGE_SCHEMA = T.StructType([T.StructField("total_pages", T.IntegerType()),
-                                 T.StructField("data", T.ArrayType(NEWS_RECORD))])
+FEED_FILE_SCHEMA = "asset_id long, metric string, ts timestamp, value double, loaded_at timestamp, feed_file string"
+# times carry their offset and microseconds; spaces around a metric's name are part of it
+FEED_FILE_OPTIONS = {"header": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+NEWS_ANSWER_SCHEMA = T.StructType([T.StructField("total_pages", T.IntegerType()),
+                                   T.StructField("data", T.ArrayType(NEWS_RECORD))])
+NEWS_FILE_SCHEMA = ("page_id long, batch string, ticker string, range_from date, range_to date, page int, "
+                    "fetched_at timestamp, answer string")
+NEWS_FILE_OPTIONS = {"timestampFormat": FEED_FILE_OPTIONS["timestampFormat"]}
 
 RESULTS_FILE_SCHEMA = T.StructType([
     T.StructField("model_type", T.StringType()), T.StructField("time_steps", T.IntegerType()),
@@ -34,20 +44,33 @@ RESULTS_FILE_SCHEMA = T.StructType([
 ])
 
 
-def read_metric_feeds(spark: SparkSession, root: str, asset_id: int | None = None) -> DataFrame:
-    """Rows (asset_id, metric, ts, value, feed_file) from ``<root>/<metric>/<year>.csv`` files."""
-    rows = (spark.read.schema(FEED_FILE_SCHEMA).option("header", "false")
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{root.rstrip('/')}/*/*.csv"))
-    path = F.col("_metadata.file_path")
-    metric = F.regexp_extract(path, r"/([^/]+)/[^/]+\.csv$", 1)
-    year_file = F.regexp_extract(path, r"/([^/]+/[^/]+\.csv)$", 1)
-    return rows.select(F.lit(asset_id).cast("long").alias("asset_id"), metric.alias("metric"),
-                       "ts", "value", year_file.alias("feed_file"))
+def metric_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed rows of the files in ``folder``, as a stream; a value that is not a number is null."""
+    rows = spark.readStream.schema(FEED_FILE_SCHEMA).options(**FEED_FILE_OPTIONS, maxFileAge=_ANY_AGE).csv(folder)
+    value = F.when(~F.isnan("value"), F.col("value"))
+    return rows.select("asset_id", "metric", "ts", value.alias("value"), "feed_file", "loaded_at")
+
+
+def news_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The news pages of the answers saved in ``folder``, as a stream. A broken answer gives a page without data."""
+    rows = spark.readStream.schema(NEWS_FILE_SCHEMA).options(**NEWS_FILE_OPTIONS, maxFileAge=_ANY_AGE).json(folder)
+    return rows.withColumn("answer", F.from_json("answer", NEWS_ANSWER_SCHEMA)).select(
+        "page_id", "batch", "ticker", "range_from", "range_to", "page", "answer.total_pages", "fetched_at", "answer.data")
 
 
-def read_news_pages(spark: SparkSession, path: str) -> DataFrame:
-    """News API pages (total_pages, data) from JSON-lines files."""
-    return spark.read.schema(NEWS_PAGE_SCHEMA).json(path)
+def load_new_files(rows: DataFrame, table: str, ledger: str) -> DataFrame:
+    """Append the rows of all files not loaded yet to ``table``, and return the whole table.
+
+    ``ledger`` records which files a load takes before it writes, and ``table``
+    lists its own files load by load. A load that was stopped is repeated with the
+    same files, and what it had written already is not written twice.
+    """
+    query = (rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", ledger)
+                 .trigger(availableNow=True).start())
+    query.awaitTermination()
+    spark = rows.sparkSession
+    stored = read_stored(spark, table)
+    return spark.createDataFrame([], rows.schema) if stored is None else spark.read.schema(rows.schema).parquet(table)
 
 
 def read_results(spark: SparkSession, exports: Mapping[int, str]) -> DataFrame:
