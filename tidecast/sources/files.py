@@ -34,7 +34,7 @@ FEED_FILE_OPTIONS = {"header": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:s
 NEWS_ANSWER_SCHEMA = T.StructType([T.StructField("total_pages", T.IntegerType()),
                                    T.StructField("data", T.ArrayType(NEWS_RECORD))])
 NEWS_FILE_SCHEMA = ("page_id long, batch string, ticker string, range_from date, range_to date, page int, "
-                    "fetched_at timestamp, answer string")
+                    "fetched_at timestamp, status int, answer string")
 NEWS_FILE_OPTIONS = {"timestampFormat": FEED_FILE_OPTIONS["timestampFormat"]}
 
 RESULTS_FILE_SCHEMA = T.StructType([
@@ -52,8 +52,12 @@ def metric_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The news pages of the answers saved in ``folder``, as a stream. A broken answer gives a page without data."""
+    """The news pages of the answers saved in ``folder``, as a stream.
+
+    Requests logged without an answer, or with a status other than 200, are not pages. A broken answer gives a page without data.
+    """
     rows = spark.readStream.schema(NEWS_FILE_SCHEMA).options(**NEWS_FILE_OPTIONS, maxFileAge=_ANY_AGE).json(folder)
+    rows = rows.where("answer IS NOT NULL AND coalesce(status, 200) = 200")
     return rows.withColumn("answer", F.from_json("answer", NEWS_ANSWER_SCHEMA)).select(
         "page_id", "batch", "ticker", "range_from", "range_to", "page", "answer.total_pages", "fetched_at", "answer.data")
 
