@@ -18,10 +18,10 @@ def shared_folder(spark, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidecast-llm/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return the written table."""
+def stored(df: DataFrame, name: str, level: int = 3) -> DataFrame:
+    """Write ``df`` once to the shared folder, packed with zstd at ``level``, and return the written table."""
     path = shared_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": level}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -17,11 +17,12 @@ import pyarrow as pa
 
 from tidecast.llm.words import Words, word_slices
 
-KNOWN_WORDS = 600_000  # before the half not seen lately is let go
+KNOWN_WORDS = 1_000_000  # before the half not seen lately is let go
 ENCODED_AT_ONCE = 8192  # words; the tokenizer's own results take about a kilobyte each
 SLICE_BYTES = 1 << 20
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
 _ALNUM = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+_LETTER = np.array([i < 128 and chr(i).isalpha() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -38,6 +39,10 @@ class WordTokenizer:
             raise ValueError("this tokenizer gives white space tokens of its own")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.folds = self._encode(["ABCDEFGHIJKLMNOPQRSTUVWXYZ"]) == self._encode(["abcdefghijklmnopqrstuvwxyz"])
+        # ids that end a word, if the tokenizer marks them
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.array([bool(suffix) and (self.tokenizer.id_to_token(i) or "").endswith(suffix)
+                              for i in range(self.tokenizer.get_vocab_size())])
         self.ids = np.zeros(0, self.dtype)  # of all known words, one after another
         # hash, place and number of ids, and the slice that held the word last
         self.known, self.begin, self.size, self.seen = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int32, np.int64))
@@ -46,6 +51,21 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids. Words of plain letters go in as one text, which takes half the time."""
+        size = words.end - words.start
+        begin = np.cumsum(size + 1) - size - 1
+        text = words.data[np.minimum(np.repeat(words.start - begin, size + 1) + np.arange((size + 1).sum()), len(words.data) - 1)]
+        text[begin + size] = 32
+        text = text.tobytes().decode()
+        if text.isascii() and text.replace(" ", "").isalpha():
+            ids = np.array(self._encode([text])[0], self.dtype)
+            ends = np.flatnonzero(self.last[ids])
+            if len(ends) == len(size):
+                return np.diff(ends, prepend=-1), ids
+        found = self._encode(text.split(" ")[:-1])
+        return np.array([len(x) for x in found], np.int64), np.array([i for x in found for i in x], self.dtype)
+
     def _pieces(self, words: Words) -> Words:
         """Words, with the marks after a letter or digit as words of their own, so that words differ less."""
         data = _LOWER[words.data] if self.folds else words.data
@@ -53,8 +73,8 @@ class WordTokenizer:
             return words._replace(data=data)
         core = np.maximum.accumulate(np.where(_MARK[data], -1, np.arange(len(data))))[words.end - 1] + 1
         split = np.flatnonzero((core > words.start) & (core < words.end) & _ALNUM[data[core - 1]])
-        start, end = (np.sort(np.concatenate([x, core[split]])) for x in (words.start, words.end))
-        row = np.sort(np.concatenate([words.row, words.row[split]]))
+        start, end = np.insert(words.start, split + 1, core[split]), np.insert(words.end, split, core[split])
+        row = np.insert(words.row, split, words.row[split])
         return words._replace(data=data, row=row, start=start, end=end, counts=np.bincount(row, minlength=len(words.counts)))
 
     def _forget(self) -> None:
@@ -70,11 +90,16 @@ class WordTokenizer:
         at = np.searchsorted(self.known, hashes)
         new = np.flatnonzero(np.append(self.known, 0)[at] != hashes if len(self.known) else np.ones(len(hashes), bool))
         if len(new):
-            texts = [words.data[s:e].tobytes().decode() for s, e in zip(words.start[first[new]], words.end[first[new]])]
-            ids = [x for i in range(0, len(texts), ENCODED_AT_ONCE) for x in self._encode(texts[i:i + ENCODED_AT_ONCE])]
-            sizes = np.array([len(x) for x in ids], np.int32)
-            begin = len(self.ids) + np.cumsum(sizes) - sizes
-            self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], self.dtype)])
+            letters = np.append(0, np.cumsum(_LETTER[words.data]))
+            start, end = words.start[first[new]], words.end[first[new]]
+            plain = letters[end] - letters[start] == end - start
+            order = np.argsort(~plain, kind="stable")  # plain words first
+            cuts = [*range(0, plain.sum(), ENCODED_AT_ONCE), *range(plain.sum(), len(new), ENCODED_AT_ONCE), len(new)]
+            parts = [self._encode_words(words._replace(start=start[order[a:b]], end=end[order[a:b]])) for a, b in zip(cuts, cuts[1:])]
+            sizes, begin = np.zeros(len(new), np.int32), np.zeros(len(new), np.int64)
+            sizes[order] = np.concatenate([n for n, _ in parts])
+            begin[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
+            self.ids = np.concatenate([self.ids, *(ids for _, ids in parts)])
             self.known, self.begin, self.size, self.seen = (
                 np.insert(old, at[new], x) for old, x in ((self.known, hashes[new]), (self.begin, begin), (self.size, sizes), (self.seen, 0)))
             at = np.searchsorted(self.known, hashes)
