@@ -45,7 +45,7 @@ def token_table(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 ["doc_id", "part", "before", "width", "ids"])
 
     tokens = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, part int, before long, width int, ids binary"), "tokens", level=6)
+        encode, "doc_id long, part int, before long, width int, ids binary"), "tokens", level=5)
     totals = tokens.groupBy("part").agg(F.max(F.col("before") + F.length("ids") / F.col("width")).cast("long").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("shift"))

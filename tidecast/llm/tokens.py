@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from tidecast.llm.words import Words, word_slices
 
-KNOWN_WORDS = 1_000_000  # before the half not seen lately is let go
+KNOWN_WORDS = 1_500_000  # before the half not seen lately is let go
 ENCODED_AT_ONCE = 8192  # words; the tokenizer's own results take about a kilobyte each
 SLICE_BYTES = 1 << 20
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
