@@ -67,3 +67,17 @@ def test_stages_follow_their_inputs(spark, tiny, tmp_path):
     row = spark.read.parquet(f"{tiny}/feed_readings.parquet").where("metric = 'market-price' and value > 0").limit(1)
     row.withColumn("ts", F.lit(dt.datetime(2022, 6, 1))).write.mode("append").parquet(f"{tmp_path}/feed_readings.parquet")
     assert price.price_data_prepare(spark, str(tmp_path)).count() == before + 1
+
+
+def test_merging_without_new_rows_writes_nothing(spark, tmp_path):
+    columns = "asset_id long, metric string, ts timestamp, value double, loaded_at timestamp, feed_file string"
+    at = lambda day, hour: dt.datetime(2021, 1, day, hour)
+    rows = [(1, "m", at(1, 0), 1.0, at(2, 1), "f"), (1, "m", at(1, 0), 2.0, at(3, 1), "f")]
+    merge = FeedMerge(spark, str(tmp_path / "merge"), ["m"])
+    versions = []
+    # a second run, a row delivered later on the last day, one on a new day, and again nothing
+    for more in ([], [], [(1, "m", at(1, 0), 3.0, at(3, 2), "f")], [(1, "m", at(2, 0), 4.0, at(5, 1), "f")], []):
+        rows += more
+        got = {r.ts: r.value for r in merge.run(spark.createDataFrame(rows, columns)).collect()}
+        versions.append(merge.last_commit()[0])
+    assert versions == [1, 1, 2, 3, 3] and sorted(got.values()) == [3.0, 4.0]

@@ -33,51 +33,54 @@ class FeedMerge:
     def _commits(self) -> DataFrame | None:
         return read_stored(self.spark, f"{self.root}/_commits")
 
-    def last_commit(self) -> tuple[int, dt.date | None]:
-        """(version, last applied day); (0, None) before the first batch."""
+    def last_commit(self) -> tuple[int, dt.date | None, int | None]:
+        """(version, last applied day, digest of its rows); (0, None, None) before the first batch."""
         commits = self._commits()
-        if commits is None:
-            return 0, None
-        row = commits.agg(F.max(F.struct("version", "through")).alias("c")).first().c
-        return (0, None) if row is None else (row.version, row.through)
+        row = None if commits is None else commits.agg(F.max(F.struct("version", "through", "digest")).alias("c")).first().c
+        return (0, None, None) if row is None else tuple(row)
 
     def current(self) -> DataFrame | None:
-        version, _ = self.last_commit()
+        version = self.last_commit()[0]
         if version == 0:
             return None
         return self.spark.read.parquet(f"{self.root}/v={version:06d}").select(*CURRENT_COLUMNS)
 
-    def apply(self, batch: DataFrame, through: dt.date) -> int:
-        """Merge ``batch`` and commit it as applied through day ``through``."""
-        version, _ = self.last_commit()
+    def apply(self, batch: DataFrame, through: dt.date, digest: int | None = None) -> int:
+        """Merge ``batch`` and commit it as applied through day ``through``, whose rows have this ``digest``."""
+        version = self.last_commit()[0]
         merged = upsert_readings(self.current(), batch, self.metrics)
         target = version + 1
         merged.write.mode("overwrite").parquet(f"{self.root}/v={target:06d}")
         commit = self.spark.createDataFrame(
-            [(target, through, dt.datetime.now(dt.timezone.utc))],
-            "version int, through date, committed_at timestamp")
+            [(target, through, digest, dt.datetime.now(dt.timezone.utc))],
+            "version int, through date, digest long, committed_at timestamp")
         commit.write.mode("append").parquet(f"{self.root}/_commits")
         return target
 
     def run(self, readings: DataFrame, batch_days: int | None = None) -> DataFrame:
         """Apply every pending day of ``readings`` in day order, ``batch_days`` days per batch.
 
-        The last committed day is applied again, for rows that were delivered
-        later on that day; merging a row twice changes nothing.
+        The last committed day is applied again if its rows changed, as more can be
+        delivered later on that day; merging a row twice changes nothing. Without new
+        rows nothing is written.
 
         ``None`` applies the whole backlog as one batch; the result is the
         same for any batch size.
         """
-        _, through = self.last_commit()
+        _, through, seen = self.last_commit()
         day = utc_day("loaded_at")
         pending = readings if through is None else readings.where(day >= F.lit(through))
-        span = pending.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-        if span.lo is not None:
-            step = (span.hi - span.lo).days + 1 if batch_days is None else batch_days
-            start = span.lo
-            while start <= span.hi:
-                end = min(start + dt.timedelta(days=step - 1), span.hi)
-                self.apply(pending.where(day.between(F.lit(start), F.lit(end))), end)
+        # a row for each day; repeated rows cancel out in the hashes' XOR, so they are counted too
+        digest = F.xxhash64(F.bit_xor(F.xxhash64(*CURRENT_COLUMNS)), F.count(F.lit(1)))
+        days = dict(pending.groupBy(day.alias("day")).agg(digest).collect())
+        if days.get(through) == seen and through is not None:
+            days.pop(through, None)
+        if days:
+            start, last = min(days), max(days)
+            step = (last - start).days + 1 if batch_days is None else batch_days
+            while start <= last:
+                end = min(start + dt.timedelta(days=step - 1), last)
+                self.apply(pending.where(day.between(F.lit(start), F.lit(end))), end, days.get(end))
                 start = end + dt.timedelta(days=1)
         out = self.current()
         if out is None:
