@@ -53,29 +53,28 @@ def token_table(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         "doc_id", (F.col("before") + F.col("shift")).alias("position"), "width", "ids")
 
 
-def cut_pieces(tokens: DataFrame, window: int, with_ids: bool = False) -> DataFrame:
-    """One row per document and window it reaches into; ``with_ids`` adds the piece's id bytes and their width."""
+def cuts(position: int, size: int, window: int) -> list[int]:
+    """Where a document of ``size`` ids is cut if so many ids come before it, both ends included."""
+    return [0, *range(window - position % window, size, window), size]
+
+
+def cut_pieces(tokens: DataFrame, window: int) -> DataFrame:
+    """One row per document and window it reaches into."""
     def cut(batches):
         for batch in batches:
-            rows, pieces = [], []
+            rows = []
             for doc, position, width, data in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.frombuffer(data, dtype=f"<u{width}")
-                cuts = [0, *range(window - position % window, len(ids), window), len(ids)]
-                for start, end in zip(cuts, cuts[1:]):
+                ends = cuts(position, len(ids), window)
+                for start, end in zip(ends, ends[1:]):
                     piece = ids[start:end]
                     rows.append((doc, start, end - start, zlib.crc32(piece.astype("<u4").tobytes()), len(ids),
                                  (position + start) // window, (position + start) % window))
-                    if with_ids:
-                        pieces.append((width, piece.tobytes()))
             columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 7)]
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-            if with_ids:
-                columns += [pa.array([w for w, _ in pieces], pa.int32()), pa.array([x for _, x in pieces], pa.binary())]
-                names += ["width", "ids"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return tokens.select("doc_id", "position", "width", "ids").mapInArrow(
-        cut, PIECES + ", width int, ids binary" * with_ids)
+    return tokens.select("doc_id", "position", "width", "ids").mapInArrow(cut, PIECES)
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2) -> DataFrame:

@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.packing import cut_pieces, token_table
+from tidecast.llm.packing import cuts, token_table
 from tidecast.llm.words import mix
 
 ROUNDS = 6
@@ -63,8 +63,16 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, seed: int
 
     def place(batches):
         for batch in batches:
-            slots = permuted(batch["sequence_id"].to_numpy(), size, seed)
-            yield batch.append_column("slot", pa.array(slots)).append_column("shard", pa.array(slots // shard_slots))
+            rows = []
+            for doc, position, width, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                ends = cuts(position, len(ids) // width, length)
+                rows += [(doc, *divmod(position + a, length), width, ids[a * width:b * width]) for a, b in zip(ends, ends[1:])]
+            doc, sequence, offset, width, ids = zip(*rows) if rows else [()] * 5
+            slots = permuted(np.array(sequence, dtype=np.int64), size, seed)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc, pa.int64()), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64()), pa.array(width, pa.int32()),
+                 pa.array(ids, pa.binary()), pa.array(slots), pa.array(slots // shard_slots)],
+                ["doc_id", "sequence_id", "offset", "width", "ids", "slot", "shard"])
 
     def write(pieces: pa.Table) -> pa.Table:
         shard = pieces["shard"][0].as_py()
@@ -92,8 +100,8 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, seed: int
             "ids_crc32": [zlib.crc32(rows[s - first, :used[s]].astype("<u4").tobytes()) for s in slots],
             "doc_ids": pa.array([documents[s] for s in slots], pa.list_(pa.int64()))})
 
-    pieces = cut_pieces(tokens, length, with_ids=True).select("doc_id", "sequence_id", "offset", "width", "ids")
-    placed = pieces.mapInArrow(place, "doc_id long, sequence_id long, offset long, width int, ids binary, slot long, shard long")
+    placed = tokens.select("doc_id", "position", "width", "ids").mapInArrow(
+        place, "doc_id long, sequence_id long, offset long, width int, ids binary, slot long, shard long")
     return placed.groupBy("shard").applyInArrow(write, SLOTS)
 
 
