@@ -11,6 +11,7 @@ from tidecast.plans import studies as S
 CASES = {
     "price_data_retrieve": (P.price_data_retrieve, P.RAW_DAILY_SQL, ["asset_id", "date"]),
     "price_data_prepare": (P.price_data_prepare, P.PROCESSED_DAILY_SQL, ["asset_id", "date"]),
+    "price_data_as_known": (P.price_data_as_known, P.PRICE_AS_KNOWN_SQL, ["asset_id", "as_of"]),
     "feed_validation": (P.feed_validation, P.FEED_VALIDATION_SQL, None),
     "feed_backfill_merge": (P.feed_backfill_merge, P.FEED_BACKFILL_MERGE_SQL, None),
     "feed_upsert_latest": (G.feed_upsert_latest, G.FEED_UPSERT_LATEST_SQL, ["asset_id", "metric", "ts"]),

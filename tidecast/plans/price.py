@@ -17,6 +17,7 @@ from tidecast.functions.dates import utc_day
 from tidecast.functions.numeric import nan_to_null
 from tidecast.operators.feeds import (backfill_merge, daily_metric_means, normalize_metric,
                                       validate_feed)
+from tidecast.operators.history import daily_versions, latest_as_known
 from tidecast.operators.timeseries import (align_metrics, column_name, direction_label,
                                            drop_missing, exponential_average, fill_constant,
                                            forward_fill, latest_rows, missing_dates,
@@ -69,6 +70,23 @@ def price_data_prepare(spark: SparkSession, location: str, refresh: bool = False
     return processed_daily_table(ctx, refresh)
 
 
+def price_data_as_known(spark: SparkSession, location: str) -> DataFrame:
+    """Each asset's latest processed row as it was known at the end of every past day.
+
+    A backtest that reads the row of its own day uses no value that was
+    delivered or corrected later. Days run from an asset's first to its last
+    delivery; those on which no price was known yet have no row.
+    """
+    ctx = context(spark, location)
+    readings, metrics = ctx.tables.feed_readings, ctx.metrics()
+    columns = [column_name(m) for m in metrics]
+    priced = daily_versions(readings, metrics).where(F.col(column_name(ctx.price_metric())).isNotNull())
+    loaded = utc_day("loaded_at")
+    days = (readings.where(normalize_metric("metric").isin(*metrics)).groupBy("asset_id")
+            .agg(F.explode(F.sequence(F.min(loaded), F.max(loaded))).alias("as_of")))
+    return fill_constant(latest_as_known(priced, days, "asset_id", columns), columns, 0.0)
+
+
 def feed_validation(spark: SparkSession, location: str) -> DataFrame:
     """Every delivered feed row with its verdict: 'ok' or the reason it is rejected.
 
@@ -229,6 +247,34 @@ WHERE market_price IS NOT NULL
 WINDOW w AS (PARTITION BY asset_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+_LATEST_KNOWN = ",\n  ".join(f"coalesce(arg_max({c}, date) FILTER ({c} IS NOT NULL), 0) AS {c}" for c in METRIC_COLUMNS)
+
+PRICE_AS_KNOWN_SQL = f"""
+WITH r AS (
+  SELECT asset_id, lower(trim(metric)) AS metric, ts, loaded_at, CAST(timezone('UTC', ts) AS DATE) AS date,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM feed_readings
+  WHERE lower(trim(metric)) IN (SELECT metric FROM metric_defs)
+), days AS (
+  SELECT asset_id, CAST(unnest(generate_series(date_trunc('day', timezone('UTC', min(loaded_at))),
+                                               timezone('UTC', max(loaded_at)), INTERVAL 1 DAY)) AS DATE) AS as_of
+  FROM r GROUP BY asset_id
+), w AS (
+  SELECT r.*, as_of, row_number() OVER (PARTITION BY r.asset_id, as_of, metric, ts
+                                        ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn
+  FROM days JOIN r ON r.asset_id = days.asset_id AND CAST(timezone('UTC', loaded_at) AS DATE) <= as_of
+), d AS (
+  SELECT asset_id, as_of, metric, date, avg(value) AS v FROM w WHERE rn = 1 GROUP BY asset_id, as_of, metric, date
+), wide AS (
+  SELECT asset_id, as_of, date, {_PIVOT}
+  FROM d GROUP BY asset_id, as_of, date
+)
+SELECT asset_id, as_of, max(date) AS date,
+  {_LATEST_KNOWN}
+FROM wide WHERE market_price IS NOT NULL
+GROUP BY asset_id, as_of
+"""
+
 FEED_VALIDATION_SQL = """
 WITH r AS (
   SELECT f.*, lower(trim(f.metric)) AS m,
