@@ -85,8 +85,10 @@ def test_text_classifier_learns_planted_words_and_reloads(spark):
         rows.append((f"u{i}", ids, float(label), role))
     df = spark.createDataFrame(rows, "news_url string, tokens array<int>, label double, role string")
     model, history = LS.fit_classifier(df.where("role = 'fit'"), df.where("role = 'validation'"),
-                                       {"model": "logistic", "epochs": 20, "reg_param": 0.01})
-    assert len(history) == 4
+                                       {"units": 16, "epochs": 12, "batch_size": 32})
+    assert [epoch for epoch, _ in history] == list(range(1, 13))
+    kept = LS.log_loss(LS.score(model, df.where("role = 'validation'")))
+    assert np.isclose(kept, min(loss for _, loss in history), rtol=1e-9)
     scored = LS.score(model, df.where("role = 'test'")).toPandas()
     assert (scored.predicted == scored.label).mean() >= 0.9
     path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")

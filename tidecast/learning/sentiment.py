@@ -1,20 +1,19 @@
 """Article polarity classifier on token ids, as an MLlib pipeline.
 
 Token ids (0 is padding) become a bag-of-ids vector through a
-CountVectorizerModel over the fixed id vocabulary, then logistic regression
-or naive Bayes predicts the probability of a positive article. Fitting,
-scoring and evaluation run distributed; the fitted pipeline is saved and
-reloaded with MLlib's writer.
+CountVectorizerModel over the fixed id vocabulary. The words that say most
+about the class are kept, and a perceptron with one hidden layer predicts the
+probability of a positive article. Fitting, scoring and evaluation run
+distributed; the fitted pipeline is saved and reloaded with MLlib's writer.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import math
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,34 +21,24 @@ from pyspark.sql import functions as F
 from tidecast.operators.corpus import NUM_WORDS
 
 # Search space of the text classifier: the values each drawn parameter takes.
-SENTIMENT_SPACE = {
-    "model": ["logistic", "naive_bayes"],
-    "epochs": [10, 20, 30],
-    "reg_param": (1e-4, 1e-1),
-    "elastic_net": [0.0, 0.5],
-    "smoothing": [0.5, 1.0],
-}
-DEFAULT_SENTIMENT_PARAMS = {"model": "logistic", "epochs": 20, "reg_param": 0.01, "elastic_net": 0.0,
-                            "smoothing": 1.0}
+# The step length has no entry, since every step searches for its own.
+SENTIMENT_SPACE = {"units": [16, 32, 64], "epochs": [10, 20, 30], "batch_size": [16, 32]}
+DEFAULT_SENTIMENT_PARAMS = {"units": 16, "epochs": 20, "batch_size": 32}
+# The perceptron works on dense rows, so its input is held to this many words.
+TELLING_WORDS = 1000
 
 
 def featurizer(num_words: int = NUM_WORDS) -> list:
-    """Stages turning ``tokens`` (ids, 0 = padding) into a ``features`` count vector."""
+    """Stages turning ``tokens`` (ids, 0 = padding) into ``features``, the counts of the most telling words."""
     words = SQLTransformer(statement=(
         "SELECT *, transform(filter(tokens, x -> x > 0), x -> CAST(x AS STRING)) AS token_words "
         "FROM __THIS__"))
     vocab = [str(i) for i in range(1, num_words)]
-    counts = CountVectorizerModel.from_vocabulary(vocab, inputCol="token_words", outputCol="features")
-    return [words, counts]
-
-
-def classifier(params: dict):
-    if params.get("model") == "naive_bayes":
-        return NaiveBayes(labelCol="label", featuresCol="features", smoothing=float(params.get("smoothing", 1.0)))
-    return LogisticRegression(labelCol="label", featuresCol="features",
-                              maxIter=int(params.get("epochs", 20)),
-                              regParam=float(params.get("reg_param", 0.0)),
-                              elasticNetParam=float(params.get("elastic_net", 0.0)))
+    counts = CountVectorizerModel.from_vocabulary(vocab, inputCol="token_words", outputCol="counts")
+    telling = UnivariateFeatureSelector(featuresCol="counts", labelCol="label", outputCol="features",
+                                        selectionMode="numTopFeatures")
+    telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(TELLING_WORDS)
+    return [words, counts, telling]
 
 
 def positive_probability(scored: DataFrame) -> DataFrame:
@@ -63,39 +52,31 @@ def log_loss(scored: DataFrame) -> float:
     return scored.select(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
 
 
-def fit_classifier(fit_rows: DataFrame, validation: DataFrame, params: dict) -> tuple[PipelineModel, list]:
-    """Fit the pipeline; for logistic regression keep the iteration count with the lowest validation loss.
+def fit_classifier(fit_rows: DataFrame, validation: DataFrame, params: dict, seed: int = 1) -> tuple[PipelineModel, list]:
+    """Fit the pipeline and keep the epoch with the lowest validation loss, the earliest of equals.
 
-    Epoch checkpoints are the iteration counts e/4, e/2, 3e/4 and e, fitted
-    side by side. Returns the model and the (epoch, validation loss) history.
+    Every epoch is one step over all rows that starts from the weights of the
+    one before, so each epoch has a model of its own at no extra cost. Without
+    validation rows the last epoch stays. Returns the model and the
+    (epoch, validation loss) history.
     """
     features = Pipeline(stages=featurizer()).fit(fit_rows)
     train = features.transform(fit_rows).select("label", "features").cache()
-    val = features.transform(validation)
-    clf = classifier(params)
-    epochs = int(params.get("epochs", 20))
-    if isinstance(clf, LogisticRegression):
-        checkpoints = sorted({max(1, epochs * k // 4) for k in (1, 2, 3, 4)})
-        candidates = [clf.copy({clf.maxIter: e}) for e in checkpoints]
-    else:
-        checkpoints, candidates = [epochs], [clf]
-    has_validation = bool(validation.take(1))
-
-    def fit_and_score(estimator):
-        # each checkpoint is an independent fit: Spark runs jobs submitted
-        # from several threads side by side
-        model = estimator.fit(train)
-        loss = log_loss(positive_probability(model.transform(val))) if has_validation else float("nan")
-        return model, loss
-
-    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
-        results = list(pool.map(fit_and_score, candidates))
-    fitted = [m for m, _ in results]
-    history = [(e, loss) for e, (_, loss) in zip(checkpoints, results)]
-    losses = [h[1] if h[1] is not None and np.isfinite(h[1]) else np.inf for h in history]
-    best = fitted[int(np.argmin(losses))]
+    held_out = features.transform(validation).select("label", "features").cache()
+    n_words = len(features.stages[-1].selectedFeatures)
+    step = MultilayerPerceptronClassifier(layers=[n_words, int(params["units"]), 2], maxIter=1, seed=seed,
+                                          blockSize=int(params["batch_size"]))
+    best, lowest, history = None, math.inf, []
+    for epoch in range(1, int(params["epochs"]) + 1):
+        model = step.fit(train)
+        step.setInitialWeights(model.weights)
+        loss = log_loss(positive_probability(model.transform(held_out)))
+        history.append((epoch, loss))
+        if loss is None or loss < lowest:
+            best, lowest = model, math.inf if loss is None else loss
     train.unpersist()
-    return PipelineModel(stages=list(features.stages) + [best]), history
+    held_out.unpersist()
+    return PipelineModel(stages=[*features.stages, best]), history
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ MAX_CATALOGUE_ROWS = 1000
 
 
 # Raise this when a stored table's columns or meaning change: older tables are then built anew.
-STORE_VERSION = 3
+STORE_VERSION = 4
 
 
 def inputs_fingerprint(spark: SparkSession, location: str) -> str:

@@ -184,47 +184,60 @@ def article_fetch_status(spark: SparkSession, location: str) -> DataFrame:
 
 
 def article_pages(ctx: Context, refresh: bool = False) -> DataFrame:
-    """Latest successful page per link with its extracted title and text, written once."""
+    """Latest successful page per link with its extracted title, text and summary, written once."""
     from tidecast.operators.html import extract_articles, latest_pages
+    from tidecast.operators.summaries import summary_column
 
     def build() -> DataFrame:
         pages = extract_articles(latest_pages(ctx.tables.article_html))
-        return pages.select("url", "article_title", "article_text")
+        return pages.select("url", "article_title", "article_text",
+                            summary_column("article_title", "article_text")["summary"].alias("article_summary"))
     return ctx.cached("article_pages", build, refresh)
 
 
-def enriched_articles(ctx: Context) -> tuple[DataFrame, DataFrame]:
-    """(articles with extracted title, text and summary; links whose page failed to parse)."""
-    from tidecast.operators.summaries import summarize
-    pages = article_pages(ctx)
-    parsed = pages.where(F.col("article_text").isNotNull())
-    rejects = pages.where(F.col("article_text").isNull()).select("url")
-    summaries = summarize(parsed, "url", "article_title", "article_text")
-    full = parsed.join(summaries, "url", "left").select(
-        F.col("url").alias("news_url"), "article_title", "article_text",
-        F.col("summary").alias("article_summary"), "n_sentences")
-    return full, rejects
-
+def enriched_articles(ctx: Context, refresh: bool = False) -> DataFrame:
+    """The article table beside its pages; articles without a text are also written as rejects, with the reason."""
+    from tidecast.operators.html import fetch_status
 
-def article_enrich(spark: SparkSession, location: str) -> DataFrame:
+    def build() -> DataFrame:
+        tried = fetch_status(ctx.tables.article_html).select(F.col("url").alias("news_url"), "has_html")
+        pages = tried.join(article_pages(ctx, refresh).withColumnRenamed("url", "news_url"), "news_url", "left")
+        status = (F.when(F.col("has_html").isNull(), "not downloaded").when(~F.col("has_html"), "failed")
+                   .when(F.col("article_text").isNull(), "no body").otherwise("extracted"))
+        enriched = article_table(ctx, refresh).join(pages, "news_url", "left").withColumn("page_status", status)
+        return enriched.select(*N.ARTICLE_COLUMNS, "article_title", "article_text", "article_summary", "page_status")
+    enriched = ctx.cached("articles_enriched", build, refresh)
+    ctx.cached("enrich_rejects", lambda: enriched.where(F.col("page_status") != "extracted")
+               .select("ticker", "news_url", "page_status"), refresh)
+    return enriched
+
+
+def article_enrich(spark: SparkSession, location: str, refresh: bool = False) -> DataFrame:
     """The article table with each downloaded page's title, body text and extractive summary.
 
     Every article stays. ``page_status`` says what became of its page:
-    ``extracted``, ``no body`` (also written as rejects), ``failed`` (no attempt
-    brought a page) or ``not downloaded``; the page's columns are null but for
-    the first.
+    ``extracted``, ``no body``, ``failed`` (no attempt brought a page) or
+    ``not downloaded``; the page's columns are null but for the first. The
+    table is saved and reused unless ``refresh``.
+    """
+    return enriched_articles(context(spark, location), refresh)
+
+
+def summary_corpus_build(spark: SparkSession, location: str, refresh: bool = False) -> DataFrame:
+    """Training and scoring corpora made from the articles' own pages instead of the provider's text.
+
+    Each labelled article with a downloaded page is represented by its
+    summary, empty where the page has no body text. In (date, link) order the
+    first 40% are for training; the two corpora are the partitions of one table.
     """
-    from tidecast.operators.html import fetch_status
     ctx = context(spark, location)
-    full, rejects = enriched_articles(ctx)
-    ctx.write("enrich_rejects", rejects)
-    tried = fetch_status(ctx.tables.article_html).select(F.col("url").alias("news_url"), "has_html")
-    pages = tried.join(full.drop("n_sentences"), "news_url", "left")
-    status = (F.when(F.col("has_html").isNull(), "not downloaded").when(~F.col("has_html"), "failed")
-               .when(F.col("article_text").isNull(), "no body").otherwise("extracted"))
-    enriched = article_table(ctx).join(pages, "news_url", "left").withColumn("page_status", status)
-    return ctx.write("articles_enriched", enriched.select(*N.ARTICLE_COLUMNS, "article_title", "article_text",
-                                                          "article_summary", "page_status"))
+
+    def build() -> DataFrame:
+        with_page = enriched_articles(ctx, refresh).where(F.col("page_status").isin("extracted", "no body"))
+        labelled = N.label_articles(with_page.withColumn("text", F.coalesce("article_summary", F.lit(""))))
+        return C.chronological_split(labelled.select("news_url", "date", "polarity", F.col("text").alias("summary"),
+                                                     clean_text("text").alias("clean_text")))
+    return ctx.cached("summary_corpus", build, refresh, partition_by=["part"])
 
 
 def summarize_articles(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
@@ -370,6 +383,16 @@ SELECT news_url, date, polarity, position,
 FROM p
 """
 
+# The summaries themselves have no SQL: this states the rest of the corpus.
+SUMMARY_CORPUS_SQL = f"""
+WITH l AS (SELECT * FROM ({LABEL_NEWS_ARTICLES_SQL})
+           WHERE news_url IN (SELECT url FROM article_html WHERE status = 200 AND html IS NOT NULL)),
+p AS (SELECT *, row_number() OVER (ORDER BY date, news_url) AS position, count(*) OVER () AS n FROM l)
+SELECT news_url, date, polarity, position,
+       CASE WHEN position <= floor(0.4 * n) THEN 'train' ELSE 'predict' END AS part
+FROM p
+"""
+
 CORPUS_SQL = f"""
 SELECT s.news_url, s.date, s.polarity, s.position, s.part, n.clean_text
 FROM ({CHRONOLOGICAL_SPLIT_SQL}) s JOIN ({NORMALIZE_NEWS_TEXT_SQL}) n USING (news_url)

@@ -82,7 +82,7 @@ def sentiment_optimize(spark: SparkSession, location: str, n_trials: int = 2, se
     study = f"sentiment-v{STORE_VERSION}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
     results, models = [], []
     for i, p in enumerate(trials):
-        model, history = _fit(ctx, rows, p)
+        model, _ = _fit(ctx, rows, p)
         m = _test_metrics(model, rows).first()
         results.append((study, i, {k: str(v) for k, v in sorted(p.items())},
                         float(m.accuracy), float(m.precision), float(m.recall), float(m.f1)))
@@ -91,7 +91,7 @@ def sentiment_optimize(spark: SparkSession, location: str, n_trials: int = 2, se
                                            "accuracy double, precision double, recall double, f1 double")
     best = max(range(len(results)), key=lambda i: (results[i][3], -i))
     table = table.withColumn("best", F.col("trial") == F.lit(best))
-    tags = F.array(F.element_at("params", "model"), F.lit("text"))
+    tags = F.array(F.lit("perceptron"), F.lit("text"))
     table.withColumn("tags", tags).write.mode("append").partitionBy("study").parquet(ctx.lasting_path("sentiment_trials"))
     root = ctx.lasting_path("sentiment_model")
     _save(ctx, models[best], f"{root}/{study}")
