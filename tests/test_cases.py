@@ -27,6 +27,15 @@ def ts(day, hour=12):
     return dt.datetime(2021, 1, day, hour, tzinfo=UTC)
 
 
+def test_aligned_days_are_those_within_a_metric_range(spark):
+    rows = [("a", 1, 1.0), ("a", 3, None), ("b", 3, 2.0), ("b", 4, 3.0), ("b", 7, 4.0), ("a", None, 9.0), ("c", 9, 5.0)]
+    daily = spark.createDataFrame([(1, m, d, v) for m, d, v in rows], "asset_id long, metric string, d int, value_mean double") \
+        .selectExpr("asset_id", "metric", "make_date(2020, 5, d) AS date", "value_mean")
+    got = [(r.date and r.date.day, r.a, r.b, r.c) for r in TS.align_metrics(daily, ["a", "b", "c"]).orderBy("date").collect()]
+    assert got == [(None, None, None, None), (1, 1.0, None, None), (2, None, None, None), (3, None, 2.0, None),
+                   (4, None, 3.0, None), (5, None, None, None), (6, None, None, None), (7, None, 4.0, None), (9, None, None, 5.0)]
+
+
 def test_daily_mean_covers_gaps(spark):
     rows = [(1, "m", ts(1), 1.0, "m/2021.csv", ts(1, 13)), (1, "m", ts(1, 14), 3.0, "m/2021.csv", ts(1, 15)),
             (1, "m", ts(3), 5.0, "m/2021.csv", ts(3, 13))]
