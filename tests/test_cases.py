@@ -27,6 +27,13 @@ def ts(day, hour=12):
     return dt.datetime(2021, 1, day, hour, tzinfo=UTC)
 
 
+def test_a_larger_feed_is_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(FD, "READINGS_PER_TASK", 10)
+    feed = spark.range(200).selectExpr("id AS asset_id", "'m' AS metric", "timestamp'2020-05-01' AS ts",
+                                       "1.0D AS value", "timestamp'2020-05-02' AS loaded_at")
+    assert FD.readings_by_day(feed, ["m"]).rdd.getNumPartitions() == 20
+
+
 def test_aligned_days_are_those_within_a_metric_range(spark):
     rows = [("a", 1, 1.0), ("a", 3, None), ("b", 3, 2.0), ("b", 4, 3.0), ("b", 7, 4.0), ("a", None, 9.0), ("c", 9, 5.0)]
     daily = spark.createDataFrame([(1, m, d, v) for m, d, v in rows], "asset_id long, metric string, d int, value_mean double") \
