@@ -73,6 +73,18 @@ def test_price_network_learns_planted_signal_and_reloads(spark):
     assert np.allclose(networks.predict(result, task, X), fitted["pred"].to_numpy(), atol=1e-9)
 
 
+def test_text_classifier_reads_the_articles_twice_an_epoch(spark):
+    rows = spark.createDataFrame([(f"u{i}", [5 + i % 2, 9, 0], float(i % 2), i) for i in range(40)],
+                                 "news_url string, tokens array<int>, label double, n int")
+    jobs = {}
+    for epochs in (2, 6):
+        spark.sparkContext.setJobGroup(f"epochs-{epochs}", "text classifier")
+        LS.fit_classifier(rows.where("n < 30"), rows.where("n >= 30"), {"units": 4, "epochs": epochs, "batch_size": 8})
+        jobs[epochs] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"epochs-{epochs}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[6] - jobs[2] <= 8
+
+
 def test_text_classifier_learns_planted_words_and_reloads(spark):
     rng = np.random.default_rng(5)
     rows = []

@@ -5,21 +5,29 @@ CountVectorizerModel over the fixed id vocabulary. The words that say most
 about the class are kept, and a perceptron with one hidden layer predicts the
 probability of a positive article. Fitting, scoring and evaluation run
 distributed; the fitted pipeline is saved and reloaded with MLlib's writer.
+
+The perceptron is an MLlib model whose weights are found by ``perceptron``.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.learning import perceptron
 from tidecast.operators.corpus import NUM_WORDS
 
+# The network code travels with the fit, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(perceptron)
+
 # Search space of the text classifier: the values each drawn parameter takes.
 # The step length has no entry, since every step searches for its own.
 SENTIMENT_SPACE = {"units": [16, 32, 64], "epochs": [10, 20, 30], "batch_size": [16, 32]}
@@ -27,7 +35,6 @@ DEFAULT_SENTIMENT_PARAMS = {"units": 16, "epochs": 20, "batch_size": 32}
 # The perceptron works on dense rows, so its input is held to this many words.
 TELLING_WORDS = 1000
 
-
 def featurizer(num_words: int = NUM_WORDS) -> list:
     """Stages turning ``tokens`` (ids, 0 = padding) into ``features``, the counts of the most telling words."""
     words = SQLTransformer(statement=(
@@ -52,31 +59,50 @@ def log_loss(scored: DataFrame) -> float:
     return scored.select(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
 
 
-def fit_classifier(fit_rows: DataFrame, validation: DataFrame, params: dict, seed: int = 1) -> tuple[PipelineModel, list]:
-    """Fit the pipeline and keep the epoch with the lowest validation loss, the earliest of equals.
+def prepare(fit_rows: DataFrame, validation: DataFrame) -> tuple[PipelineModel, RDD]:
+    """The fitted word selection, and the articles of both parts as blocks that any number of fits can read.
 
-    Every epoch is one step over all rows that starts from the weights of the
-    one before, so each epoch has a model of its own at no extra cost. Without
-    validation rows the last epoch stays. Returns the model and the
-    (epoch, validation loss) history.
+    The caller unpersists the blocks.
     """
     features = Pipeline(stages=featurizer()).fit(fit_rows)
-    train = features.transform(fit_rows).select("label", "features").cache()
-    held_out = features.transform(validation).select("label", "features").cache()
-    n_words = len(features.stages[-1].selectedFeatures)
-    step = MultilayerPerceptronClassifier(layers=[n_words, int(params["units"]), 2], maxIter=1, seed=seed,
-                                          blockSize=int(params["batch_size"]))
-    best, lowest, history = None, math.inf, []
+    both = fit_rows.select("label", "tokens", F.lit(False).alias("held_out")).unionByName(
+        validation.select("label", "tokens", F.lit(True).alias("held_out")))
+    tasks = fit_rows.sparkSession.sparkContext.defaultParallelism
+    # the id of a word is its place in the vocabulary, counted from 1
+    to_blocks = perceptron.block_maker([i + 1 for i in sorted(features.stages[-1].selectedFeatures)], NUM_WORDS)
+    return features, both.repartition(tasks).rdd.mapPartitions(to_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_prepared(features: PipelineModel, blocks: RDD, params: dict, seed: int = 1) -> tuple[PipelineModel, list]:
+    """Fit the perceptron and keep the epoch with the lowest validation loss, the earliest of equals.
+
+    Every epoch is one step of steepest descent over all rows, of the length that
+    lowers their loss most. Without validation rows the last epoch stays. Returns
+    the model and the (epoch, validation loss) history.
+    """
+    units, n_words = int(params["units"]), len(features.stages[-1].selectedFeatures)
+    # without iterations, the estimator makes a model of the weights that it starts with
+    start = MultilayerPerceptronClassifier(layers=[n_words, units, 2], maxIter=0, seed=seed,
+                                           blockSize=int(params["batch_size"]))
+    row = SparkSession.active().createDataFrame([(0.0, Vectors.sparse(n_words, []))], ["label", "features"])
+    weights = start.fit(row).weights.toArray()
+    slope, _ = perceptron.gradient(blocks, weights, units)
+    best, lowest, history = weights, math.inf, []
     for epoch in range(1, int(params["epochs"]) + 1):
-        model = step.fit(train)
-        step.setInitialWeights(model.weights)
-        loss = log_loss(positive_probability(model.transform(held_out)))
+        weights = perceptron.step(blocks, weights, slope, units)
+        slope, loss = perceptron.gradient(blocks, weights, units)
         history.append((epoch, loss))
         if loss is None or loss < lowest:
-            best, lowest = model, math.inf if loss is None else loss
-    train.unpersist()
-    held_out.unpersist()
-    return PipelineModel(stages=[*features.stages, best]), history
+            best, lowest = weights, math.inf if loss is None else loss
+    return PipelineModel(stages=[*features.stages, start.setInitialWeights(Vectors.dense(best)).fit(row)]), history
+
+
+def fit_classifier(fit_rows: DataFrame, validation: DataFrame, params: dict, seed: int = 1) -> tuple[PipelineModel, list]:
+    """Fit the whole pipeline with one parameter set; returns the model and its (epoch, validation loss) history."""
+    features, blocks = prepare(fit_rows, validation)
+    fitted = fit_prepared(features, blocks, params, seed)
+    blocks.unpersist()
+    return fitted
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

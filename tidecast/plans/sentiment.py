@@ -46,8 +46,8 @@ def training_rows(ctx: Context, seed: int = SEED) -> DataFrame:
     return ordered.withColumn("role", role).drop("_order").withColumn("label", F.col("polarity").cast("double"))
 
 
-def _fit(ctx: Context, rows: DataFrame, params: dict):
-    return LS.fit_classifier(rows.where(F.col("role") == "fit"), rows.where(F.col("role") == "validation"), params)
+def _prepare(rows: DataFrame):
+    return LS.prepare(rows.where(F.col("role") == "fit"), rows.where(F.col("role") == "validation"))
 
 
 def _test_metrics(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -66,7 +66,9 @@ def sentiment_train(spark: SparkSession, location: str, params: dict | None = No
     ctx = context(spark, location)
     p = dict(LS.DEFAULT_SENTIMENT_PARAMS, **(params or {}))
     rows = ctx.write("sentiment_rows", training_rows(ctx))
-    model, _ = _fit(ctx, rows, p)
+    features, blocks = _prepare(rows)
+    model, _ = LS.fit_prepared(features, blocks, p)
+    blocks.unpersist()
     path = ctx.path("sentiment_trained")
     _save(ctx, model, path)
     reloaded = PipelineModel.load(f"{path}/model")
@@ -81,12 +83,14 @@ def sentiment_optimize(spark: SparkSession, location: str, n_trials: int = 2, se
     trials = draw_params(LS.SENTIMENT_SPACE, n_trials, seed)
     study = f"sentiment-v{STORE_VERSION}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}"
     results, models = [], []
+    features, blocks = _prepare(rows)
     for i, p in enumerate(trials):
-        model, _ = _fit(ctx, rows, p)
+        model, _ = LS.fit_prepared(features, blocks, p)
         m = _test_metrics(model, rows).first()
         results.append((study, i, {k: str(v) for k, v in sorted(p.items())},
                         float(m.accuracy), float(m.precision), float(m.recall), float(m.f1)))
         models.append(model)
+    blocks.unpersist()
     table = spark.createDataFrame(results, "study string, trial int, params map<string,string>, "
                                            "accuracy double, precision double, recall double, f1 double")
     best = max(range(len(results)), key=lambda i: (results[i][3], -i))
