@@ -52,6 +52,14 @@ def test_daily_mean_covers_gaps(spark):
     assert [(r.date, r.m) for r in wide] == [(D(2021, 1, 1), 2.0), (D(2021, 1, 2), None), (D(2021, 1, 3), 5.0)]
 
 
+def test_series_are_spread_over_the_given_tasks(spark):
+    daily = spark.createDataFrame([(a, "m", dt.date(2021, 1, 1), float(a)) for a in range(40)],
+                                  "asset_id long, metric string, date date, value_mean double")
+    wide = TS.align_metrics(daily, ["m"], tasks=13)
+    assert wide.rdd.getNumPartitions() == 13
+    assert {r.asset_id: r.m for r in wide.collect()} == {a: float(a) for a in range(40)}
+
+
 def test_corrections_and_copies_resolve_to_latest(spark):
     # made-up deliveries: an exact copy, a later correction, NaN and an unknown metric
     rows = [(1, "m", ts(1), 1.0, "m/2021.csv", ts(1, 13)), (1, "m", ts(1), 1.0, "m/2021.csv", ts(1, 13)),
