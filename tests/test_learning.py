@@ -13,6 +13,7 @@ from tidecast.catalogue import FEATURE_COLUMNS, PRICE
 from tidecast.learning import networks
 from tidecast.learning import price as LP
 from tidecast.learning import sentiment as LS
+from tidecast.plans import learning
 
 
 @pytest.mark.parametrize("family", ["cnn", "lstm"])
@@ -73,6 +74,12 @@ def test_price_network_learns_planted_signal_and_reloads(spark):
     assert np.allclose(networks.predict(result, task, X), fitted["pred"].to_numpy(), atol=1e-9)
 
 
+def test_fits_are_spread_by_the_size_of_their_windows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert learning.window_tasks(spark, 1) == cores
+    assert learning.window_tasks(spark, 1000 * cores * learning.WINDOW_ROWS_PER_TASK) == 1000 * cores
+
+
 def test_text_classifier_reads_the_articles_twice_an_epoch(spark):
     rows = spark.createDataFrame([(f"u{i}", [5 + i % 2, 9, 0], float(i % 2), i) for i in range(40)],
                                  "news_url string, tokens array<int>, label double, n int")
