@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -80,6 +82,14 @@ def test_fits_are_spread_by_the_size_of_their_windows(spark):
     assert learning.window_tasks(spark, 1000 * cores * learning.WINDOW_ROWS_PER_TASK) == 1000 * cores
 
 
+def test_saved_weights_are_exact_and_short():
+    weights = np.random.default_rng(3).normal(size=(20, 8))
+    text = json.dumps(networks.pack(weights))
+    assert len(text) < 0.7 * len(json.dumps(weights.tolist()))
+    for saved in (json.loads(text), weights.tolist()):
+        assert np.array_equal(networks.unpack(saved), weights)
+
+
 def test_text_classifier_reads_the_articles_twice_an_epoch(spark):
     rows = spark.createDataFrame([(f"u{i}", [5 + i % 2, 9, 0], float(i % 2), i) for i in range(40)],
                                  "news_url string, tokens array<int>, label double, n int")
