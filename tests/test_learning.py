@@ -1,11 +1,10 @@
 """Learners: gradient checks, planted signals through the Spark path, and save/reload round trips."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
-import json
-
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
